@@ -7,6 +7,8 @@ input: text that does not follow a rule becomes null.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,3 +84,16 @@ def clip_non_negative(c: str | Column) -> Column:
     """Negative values become 0; null stays null."""
     c = _col(c)
     return F.when(c < 0, F.lit(0).cast("bigint")).otherwise(c)
+
+
+def instant_literal(value: datetime | date | str) -> Column:
+    """A timestamp literal for an instant; naive values and text mean UTC."""
+    if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(timezone.utc).replace(tzinfo=None)
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(value, date):
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = value
+    return F.lit(text).cast("timestamp")

@@ -69,4 +69,5 @@ def format_thousands(c: str | Column) -> Column:
 def format_percent(rate: str | Column, places: int = 2) -> Column:
     """rate * 100 with ``places`` decimals (half to even from the exact double) and a % sign."""
     r = _col(rate).cast("double") * F.lit(100.0)
-    return F.concat(F.format_string(f"%.{places}f", F.bround(r.cast("decimal(38,20)"), places)), F.lit("%"))
+    rounded = F.bround(r.cast("decimal(38,20)"), places).cast(f"decimal(38,{places})")
+    return F.concat(rounded.cast("string"), F.lit("%"))
