@@ -15,12 +15,12 @@ from plantpulse.operators import kpis as kpi_ops
 from plantpulse.operators.reports import Selection
 from plantpulse.operators import reports
 from plantpulse.plans.etl import curated_defects, curated_production
-from plantpulse.session import utc_session
+from plantpulse.session import prepare
 from plantpulse.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    utc_session(spark)
+    prepare(spark, data_dir)
     return read_table(spark, data_dir, name)
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators import curation, kpis
-from plantpulse.session import utc_session
+from plantpulse.session import prepare
 from plantpulse.sinks.storage import job_dir, new_version_name, point_table, publish_table
 from plantpulse.sinks.writers import write_single_csv
 from plantpulse.sources.tables import RAW_DEFECT_COLUMNS, RAW_PRODUCTION_COLUMNS, read_table, require_columns
@@ -25,13 +25,13 @@ KPI_REPORT_SCHEMA = (
 
 def curated_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated defect rows (lazy, not stored)."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     return curation.curate_defects(read_table(spark, data_dir, "defect_log"))
 
 
 def curated_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated production rows (lazy, not stored)."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     return curation.curate_production(read_table(spark, data_dir, "production_log"))
 
 
@@ -49,7 +49,7 @@ def curate_production(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def quarantine_defect_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the raw defect rows cleaning drops, with the reason, as ``quarantined_defects``."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     out = job_dir(spark, "etl", root=output_dir)
     rejected = curation.quarantine_defects(read_table(spark, data_dir, "defect_log"))
     return publish_table(spark, rejected, "quarantined_defects", out)
@@ -57,7 +57,7 @@ def quarantine_defect_rows(spark: SparkSession, data_dir: str, output_dir: str |
 
 def dedup_defect_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each defect event, cleaned."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     return curation.dedup_defect_events(read_table(spark, data_dir, "defect_log"))
 
 
@@ -69,7 +69,7 @@ def etl_daily_quality_kpis(spark: SparkSession, data_dir: str, output_dir: str |
     tables are switched to the new run only after all three are written, so a
     rerun never leaves outputs of different runs side by side.
     """
-    utc_session(spark)
+    prepare(spark, data_dir)
     raw_defects = read_table(spark, data_dir, "defect_log")
     raw_production = read_table(spark, data_dir, "production_log")
     missing = [f"defect_log.{c}" for c in RAW_DEFECT_COLUMNS if c not in raw_defects.columns]
@@ -97,7 +97,7 @@ def daily_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_daily_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """KPIs over the uncleaned logs, exported as one CSV file with a header."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     report = kpis.batch_daily_kpis(read_table(spark, data_dir, "defect_log"),
                                    read_table(spark, data_dir, "production_log"))
     path = os.path.join(job_dir(spark, "batch_kpis", root=output_dir), new_version_name())

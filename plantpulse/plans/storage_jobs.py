@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.parsing import instant_literal
 from plantpulse.operators import history, layout, rollups
 from plantpulse.plans.etl import curated_defects, curated_production
-from plantpulse.session import utc_session
+from plantpulse.session import prepare
 from plantpulse.sinks.storage import job_dir, new_version_name, point_table, publish_table
 from plantpulse.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def machine_event_lookup(spark: SparkSession, data_dir: str, machine_id: str | N
     Without explicit values the probe is the machine and time of the curated
     event with the smallest id, so the lookup always has something to find.
     """
-    utc_session(spark)
+    prepare(spark, data_dir)
     path = os.path.join(job_dir(spark, "layout", "defects_by_machine", root=output_dir), new_version_name())
     layout.lookup_write(curated_defects(spark, data_dir), path)
     point_table(spark, "defects_by_machine", path)
@@ -72,12 +72,12 @@ LINE_QUALITY_DDL = ("factory_id string, line_id string, total_defects bigint, to
 
 def store_line_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily line aggregate as table ``daily_line_quality``, one catalog partition per date."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     base = job_dir(spark, "line_quality", root=output_dir)
     rows = rollups.daily_line_quality(curated_defects(spark, data_dir))
     path = os.path.join(base, new_version_name())
-    rows.select("factory_id", "line_id", "total_defects", "total_defect_cost", "date_key").write.mode(
-        "error").partitionBy("date_key").parquet(path)
+    rows.select("factory_id", "line_id", "total_defects", "total_defect_cost", "date_key").repartition(
+        "date_key").write.mode("error").partitionBy("date_key").parquet(path)
     point_table(spark, "daily_line_quality", path, partition_by=["date_key"])
     return spark.table("daily_line_quality").select(
         "date_key", "factory_id", "line_id", "total_defects", "total_defect_cost")
@@ -98,7 +98,7 @@ def refresh_line_quality(spark: SparkSession, data_dir: str, changed_dates: list
     whose stored rows differ from a recomputation are found by comparing
     both at the date grain.
     """
-    utc_session(spark)
+    prepare(spark, data_dir)
     if not spark.catalog.tableExists("daily_line_quality"):
         store_line_quality(spark, data_dir, output_dir)
     current = rollups.daily_line_quality(curated_defects(spark, data_dir))
@@ -116,14 +116,14 @@ def refresh_line_quality(spark: SparkSession, data_dir: str, changed_dates: list
 
 def production_as_of(spark: SparkSession, data_dir: str, as_of: datetime | str = datetime(2024, 7, 1)) -> DataFrame:
     """Production records as they stood at ``as_of``, rebuilt from the change log."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     return history.production_as_of(read_table(spark, data_dir, "production_changes"), as_of)
 
 
 def production_preview_as_of(spark: SparkSession, data_dir: str, now: datetime | str = datetime(2025, 1, 1),
                              n: int = 100) -> DataFrame:
     """Any ``n`` production records as they stood two hours before ``now``."""
-    utc_session(spark)
+    prepare(spark, data_dir)
     return history.production_preview_as_of(read_table(spark, data_dir, "production_changes"), now, n)
 
 
@@ -134,7 +134,7 @@ def apply_production_changes(spark: SparkSession, data_dir: str, output_dir: str
     table switched to it, so a failed run leaves the previous table readable
     and a rerun with the same log yields the same rows.
     """
-    utc_session(spark)
+    prepare(spark, data_dir)
     base = job_dir(spark, "production_merge", root=output_dir)
     if spark.catalog.tableExists("production_merged"):
         target = spark.table("production_merged")

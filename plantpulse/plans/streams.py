@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantpulse.session import utc_session
+from plantpulse.session import prepare
 from plantpulse.sources.tables import read_table
 from plantpulse.streaming import replay
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    utc_session(spark)
+    prepare(spark, data_dir)
     return read_table(spark, data_dir, "inspection_feed")
 
 

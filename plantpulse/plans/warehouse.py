@@ -11,7 +11,7 @@ from plantpulse.functions.parsing import is_missing, parse_date_text, parse_inst
 from plantpulse.operators import curation, governance, integrity
 from plantpulse.operators import warehouse as wh
 from plantpulse.plans.etl import curated_defects, curated_production
-from plantpulse.session import utc_session
+from plantpulse.session import prepare
 from plantpulse.sinks.storage import job_dir, publish_table
 from plantpulse.sources.tables import read_table
 
@@ -20,7 +20,7 @@ DEFAULT_LOAD_TIME = datetime(2025, 1, 1)
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    utc_session(spark)
+    prepare(spark, data_dir)
     return read_table(spark, data_dir, name)
 
 
@@ -130,7 +130,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, now: datetime = DEFAU
     leaves the previous tables readable. Later loads read the stored
     dimensions by name.
     """
-    utc_session(spark)
+    prepare(spark, data_dir)
     base = job_dir(spark, "warehouse", root=output_dir)
 
     def store(name: str, df: DataFrame) -> DataFrame:

@@ -38,3 +38,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
+
+
+def source_database(data_dir: str) -> str:
+    """Catalog database that holds the tables derived from one source folder."""
+    import hashlib
+    import os
+
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return f"plantpulse_{digest}"
+
+
+def prepare(spark: SparkSession, data_dir: str) -> SparkSession:
+    """UTC session whose current database belongs to ``data_dir``.
+
+    Stored tables (curated logs, warehouse dimensions and facts, aggregates)
+    are read and written by plain name; giving each source folder its own
+    database keeps runs over different sources from reusing each other's
+    tables or surrogate keys.
+    """
+    utc_session(spark)
+    db = source_database(data_dir)
+    if spark.catalog.currentDatabase() != db:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        spark.catalog.setCurrentDatabase(db)
+    return spark
