@@ -197,3 +197,16 @@ def daily_line_oee(spark: SparkSession, data_dir: str) -> DataFrame:
     from plantpulse.plans.warehouse import load_dim_line
     return periodic.daily_line_oee(curated_defects(spark, data_dir), curated_production(spark, data_dir),
                                    load_dim_line(spark, data_dir))
+
+
+def predictive_maintenance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day unplanned-stop probability per machine for each day of 1-24 December 2024."""
+    from plantpulse.operators import models
+    return models.predictive_maintenance(curated_defects(spark, data_dir), _raw(spark, data_dir, "downtime_log"),
+                                         _raw(spark, data_dir, "machine_master"))
+
+
+def learned_defect_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned spike scores and alerts per line and day."""
+    from plantpulse.operators import models
+    return models.defect_spike_scores(daily_line_quality(spark, data_dir), _kpis(spark, data_dir))
