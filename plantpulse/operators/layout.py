@@ -100,7 +100,7 @@ def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
     """
     staged = os.path.join(root, new_version_name())
     rows.write.mode("error").partitionBy(partition_col).parquet(staged)
-    written = {r[0] for r in spark.read.parquet(staged).select(partition_col).distinct().collect()}
+    written = {r[0] for r in spark.read.schema(rows.schema).parquet(staged).select(partition_col).distinct().collect()}
     existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     for v in sorted(set(values)):
         loc = os.path.join(staged, f"{partition_col}={v}")
