@@ -9,8 +9,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantpulse.functions.parsing import MISSING_TOKENS
 from plantpulse.operators import approx, pareto, periodic, repair, rollups, sensors, trends
+from plantpulse.operators.curation import curate_defects as curate_defect_rows
 from plantpulse.operators import kpis as kpi_ops
 from plantpulse.operators.reports import Selection
 from plantpulse.operators import reports
@@ -55,8 +58,17 @@ def quality_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_defects_in_range(spark: SparkSession, data_dir: str, lo: int = 20240101, hi: int | None = 20240131,
                           factory_id: str = "F001", line_id: str = "L01") -> DataFrame:
-    """Defect rows of one line within an inclusive date range."""
-    return rollups.line_defects_in_range(curated_defects(spark, data_dir), lo, hi, factory_id, line_id)
+    """Defect rows of one line within an inclusive date range.
+
+    The line's codes are real codes, not missing-value tokens, so comparing
+    them with the raw columns selects the same rows as comparing after
+    cleaning; applied before cleaning, the equality filters reach the Parquet
+    scan and skip row groups of other lines.
+    """
+    raw = _raw(spark, data_dir, "defect_log")
+    if factory_id not in MISSING_TOKENS and line_id not in MISSING_TOKENS:
+        raw = raw.where((F.col("factory_id") == F.lit(factory_id)) & (F.col("line_id") == F.lit(line_id)))
+    return rollups.line_defects_in_range(curate_defect_rows(raw), lo, hi, factory_id, line_id)
 
 
 def factory_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
