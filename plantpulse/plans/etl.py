@@ -15,7 +15,7 @@ from plantpulse.operators import curation, kpis
 from plantpulse.session import prepare
 from plantpulse.sinks.storage import job_dir, new_version_name, point_table, publish_table
 from plantpulse.sinks.writers import write_single_csv
-from plantpulse.sources.tables import RAW_DEFECT_COLUMNS, RAW_PRODUCTION_COLUMNS, read_table, require_columns
+from plantpulse.sources.tables import RAW_DEFECT_COLUMNS, RAW_PRODUCTION_COLUMNS, read_table
 
 KPI_REPORT_SCHEMA = (
     "date_key string, factory_id string, line_id string, total_units bigint, total_defects bigint, "
@@ -76,7 +76,6 @@ def etl_daily_quality_kpis(spark: SparkSession, data_dir: str, output_dir: str |
     missing += [f"production_log.{c}" for c in RAW_PRODUCTION_COLUMNS if c not in raw_production.columns]
     if missing:
         raise ValueError(f"Missing columns: {missing}")
-    require_columns(raw_defects, RAW_DEFECT_COLUMNS, "defect_log")
     run = os.path.join(job_dir(spark, "etl_runs", root=output_dir), new_version_name())
     defects = curation.curate_defects(raw_defects)
     production = curation.curate_production(raw_production)
