@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.sinks.storage import shared_root
+
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,19 +19,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder path that the driver and all executors can reach, below ``spark.checkpoint.dir``.
-
-    Without that setting only a local session works, because its executors
-    share the driver's disk; on a cluster the call fails instead of scattering
-    files over machine-local folders.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="corpus-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    """A new folder path below the one that the driver and all executors share."""
+    return f"{shared_root(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:
