@@ -1,8 +1,7 @@
 """Where jobs keep what they write, and how they replace it safely.
 
-Jobs never write to a machine-local temporary folder. Their outputs live
-under the shared folder the cluster names in ``spark.checkpoint.dir`` unless
-the caller passes an explicit location. Tables are written to a fresh
+Outputs live under the shared folder that the session names, unless the caller
+passes an explicit location. Tables are written to a fresh
 versioned folder first and only then published, so a failed run leaves the
 previous version readable.
 """
@@ -11,25 +10,36 @@ from __future__ import annotations
 
 import os
 import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Session setting for the home of stored tables. They outlive the application, unlike what the checkpoint folder is for.
+STORAGE_SETTING = "spark.plantpulse.storage.dir"
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting."""
+    """The folder for outputs that the driver and all executors reach.
+
+    The storage setting comes first, then ``spark.checkpoint.dir``. Without
+    either, a local session gets a temporary folder, as its executors share the
+    driver's disk; on a cluster the call fails.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    raise RuntimeError(
-        "No output location: set spark.checkpoint.dir to a folder all executors share, "
-        "or pass an explicit output path"
-    )
+    root = spark.conf.get(STORAGE_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError(
+            f"No output location: set {STORAGE_SETTING} or spark.checkpoint.dir to a folder all executors share, "
+            "or pass an explicit output path"
+        )
+    root = tempfile.mkdtemp(prefix="plantpulse-")
+    sc.setCheckpointDir(root)
+    return root
 
 
 def job_dir(spark: SparkSession, *parts: str, root: str | None = None) -> str:
