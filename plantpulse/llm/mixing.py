@@ -48,8 +48,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
         "queue", "source_size", "weight", F.least(cap.cast("double"), F.col("weight") * F.col("cut_at")).alias("target"))
 
 
-def fair_mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """The schedule of the mix: the rows of ``docs`` (``doc_id, source, text``, any others) as the struct ``row``.
+def fair_mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
+             keep: list[str] | None = None) -> DataFrame:
+    """The schedule of the mix: the rows of ``docs`` (``doc_id, source, text``) as the struct ``row``, all columns or those to ``keep``.
 
     Beside it stand ``size, source_size, target`` and ``servings``: an array with
     ``epoch``, ``virtual_finish`` and ``words`` of each time the document is
@@ -64,7 +65,7 @@ def fair_mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS,
     """
     shuffled = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("~")).alias("queue"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         shuffled.alias("shuffled"),
@@ -115,8 +116,7 @@ def mixed_documents(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = W
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, in the order of first service."""
     taken = F.aggregate("servings", F.lit(0).cast("long"), lambda total, s: total + s["words"])
-    docs = read(spark, folder, "documents")
-    mix = fair_mix(docs.select("doc_id", "source", "text"))
+    mix = fair_mix(read(spark, folder, "documents"), keep=["doc_id"])
     return mix.select(
         "row.doc_id", "size", "source_size", "target", taken.alias("taken"),
         F.try_element_at("servings", F.lit(1))["virtual_finish"].alias("virtual_finish"),
