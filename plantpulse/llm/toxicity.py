@@ -54,22 +54,21 @@ def build_voters(sample: pd.DataFrame) -> dict[str, int]:
     A term must also be followed by enough different words: one that only copies
     of a single toxic text share says nothing.
     """
-    seen: tuple[Counter, Counter] = (Counter(), Counter())
-    totals = [0, 0]
+    toxic_texts, other_texts = (sample.text[sample.label == label] for label in (1, 0))
+    toxic, other = max(len(toxic_texts), 1), max(len(other_texts), 1)
+    uses = Counter(t for text in toxic_texts for t in terms(text))
+    fewest = np.log(BY_CHANCE / max(len(uses), 1)) / np.log(toxic / (toxic + other))
+    uses = {t: n for t, n in uses.items() if n >= fewest}
     followers: dict[str, set[str]] = defaultdict(set)
-    for text, label in zip(sample.text, sample.label):
-        seen[int(label)].update(terms(text))
-        totals[int(label)] += 1
-        if label:
-            words = LETTERS.findall(text.lower())
-            for word, after in zip(words, words[1:]):
-                for term in forms(word):
-                    followers[term].add(after)
-    other, toxic = (max(t, 1) for t in totals)
-    purity = {t: (n / toxic) / (n / toxic + (seen[0][t] + 0.5) / other) for t, n in seen[1].items()}
-    fewest = np.log(BY_CHANCE / max(len(seen[0] | seen[1]), 1)) / np.log(toxic / (toxic + other))
-    lexicon = [t for t, p in purity.items() if p >= MIN_PURITY and min(seen[1][t], len(followers[t])) >= fewest]
-    lexicon = sorted(lexicon, key=lambda t: (-seen[1][t], t))[:LEXICON]
+    for text in toxic_texts:
+        words = LETTERS.findall(text.lower())
+        for word, after in zip(words, words[1:]):
+            for term in uses.keys() & forms(word):
+                followers[term].add(after)
+    elsewhere = Counter(t for text in other_texts for t in terms(text) & uses.keys())
+    purity = {t: (n / toxic) / (n / toxic + (elsewhere[t] + 0.5) / other) for t, n in uses.items()}
+    lexicon = [t for t, p in purity.items() if p >= MIN_PURITY and len(followers[t]) >= fewest]
+    lexicon = sorted(lexicon, key=lambda t: (-uses[t], t))[:LEXICON]
     stems: dict[str, int] = {}
     return {t: stems.setdefault(t[:BEGINNINGS[0]], len(stems)) % VOTERS for t in lexicon}
 
@@ -162,7 +161,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     patterns = docs.filter(F.col("text").isNotNull()).groupBy(votes("text").alias("pattern")).count().toPandas()
     model = fit_label_model(patterns["pattern"].to_numpy(), patterns["count"].to_numpy(float))
-    found = [terms(t) for t in sample.text]
+    found = [terms(t) & voters.keys() for t in sample.text]
     bits = np.array([vote_pattern(f, voters) for f in found])
     posterior = model.posterior(unpack(bits))
     lexicon = list(voters)
