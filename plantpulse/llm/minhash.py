@@ -33,7 +33,8 @@ MIN_SIMILARITY = 0.8
 #: Documents at the threshold share a bucket in some band with probability 0.9996.
 BANDS, ROWS = 20, 5
 COMPONENTS = BANDS * ROWS
-#: Leaders drawn per bucket, so that the few texts of a small bucket all meet.
+#: Leaders drawn per bucket, so that the few texts of a small bucket all meet. A quarter of them serves where a bucket holds more
+#: than twice as many: its texts share other buckets too, each with leaders of its own.
 LEADERS = 8
 #: Shingles hashed at a time; bounds memory whatever the length of the documents.
 SHINGLES_AT_ONCE = 400_000
@@ -145,8 +146,11 @@ def _banded(texts: DataFrame) -> DataFrame:
 def _candidates(banded: DataFrame) -> DataFrame:
     """``key, leader`` pairs to compare, each once."""
     members = banded.select("key", F.explode("bands").alias("band"))
+    filled = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(members.join(filled.hint("merge"), "band"))
     draws = [pick(F.struct(F.xxhash64("key", "band", F.lit(lot)).alias("lot"), "key"))["key"] for lot in range(LEADERS // 2) for pick in (F.min, F.max)]
-    leaders = members.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(*draws)).alias("leaders")).filter("n > 1").drop("n")
+    enough = F.when(F.first("n") > 2 * LEADERS, LEADERS // 4).otherwise(LEADERS)
+    leaders = members.groupBy("band").agg(F.slice(F.array_distinct(F.array(*draws)), F.lit(1), enough).alias("leaders"))
     pairs = members.join(leaders, "band").select("key", F.explode("leaders").alias("leader")).filter("key <> leader")
     return pairs.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")).distinct()
 
@@ -172,7 +176,7 @@ def near_duplicate_links(docs: DataFrame) -> DataFrame:
     banded = stored(_banded(texts).groupBy("key").agg(F.first("bands").alias("bands")))
     pairs = stored(_candidates(banded))
     wanted = pairs.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
-    bags = stored(_bags(texts.join(wanted, "key", "left_semi")).groupBy("key").agg(F.first("bag").alias("bag")))
+    bags = stored(_bags(texts.join(wanted.hint("merge"), "key", "left_semi")).groupBy("key").agg(F.first("bag").alias("bag")))
 
     @F.pandas_udf("boolean")
     def alike(one: pd.Series, other: pd.Series) -> pd.Series:

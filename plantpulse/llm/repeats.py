@@ -7,9 +7,9 @@ by the least hash of the short word runs inside, so that neighbouring windows
 mostly share one probe. The second pass extends the hits: around them, and only
 there, it compares full windows, whose union are the maximal exact repeats.
 
-Copies of a whole text are settled first by the text's key. Everything else
-travels as pairs of a hash and a document, so a passage that a third of all
-documents share is reduced to its smallest document before it is joined back.
+Hashes travel with a document id only, so a passage that a third of all documents
+share is reduced to its smallest document before it is joined back. What is
+joined grows with the corpus and is never broadcast.
 """
 
 from __future__ import annotations
@@ -123,17 +123,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     key; ``kept`` the words left, joined by single spaces. Rows with null id or
     text take no part, and rows that share an id repeat nothing of one another.
     """
-    texts = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", text_key(F.col("text")).alias("key"), "text")
-    copies = stored(texts.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select(F.col("key").alias("_key"), "first"))
-    distinct = texts.join(copies, F.col("key") == F.col("_key"), "left").filter(F.col("first").isNull() | (F.col("first") == F.col("doc_id"))).select("doc_id", "key", "text")
-    found = stored(anchors(distinct))
+    texts = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
+    found = stored(anchors(texts))
     shared = found.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("indexed").alias("indexed")).filter("low < high and indexed").select("hash")
-    hits = found.join(shared, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("hits"))
-    marked = stored(distinct.join(hits, "doc_id").dropDuplicates(["doc_id", "key"]))
-    windows = stored(_windows(marked.select("doc_id", "text", "hits")))
+    hits = found.select("hash", "doc_id").join(shared.hint("merge"), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("hits"))
+    marked = stored(texts.join(hits.hint("merge"), "doc_id"))
+    windows = stored(_windows(marked))
     least = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("hash", "low")
-    repeats = windows.join(least, "hash").filter("low < doc_id").groupBy("doc_id").agg(F.collect_set("hash").alias("repeats"))
-    return _cut(marked.select("doc_id", "key", "text").join(repeats, "doc_id"))
+    repeats = windows.join(least.hint("merge"), "hash").filter("low < doc_id").groupBy("doc_id").agg(F.collect_set("hash").alias("repeats"))
+    return _cut(marked.select("doc_id", text_key(F.col("text")).alias("key"), "text").join(repeats.hint("merge"), "doc_id"))
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,10 +140,6 @@ def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     whole = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     rows = docs.select("doc_id", text_key(F.col("text")).alias("key"), words.alias("n_words"), F.sha2(whole, 256).alias("whole"))
-    first = rows.filter(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("first"))
     cut = without_repeats(docs).select("doc_id", "key", "n_removed", F.sha2("kept", 256).alias("rest")).dropDuplicates(["doc_id", "key"])
-    copy = (F.col("first") < F.col("doc_id")) & (F.col("n_words") >= WINDOW)
-    joined = rows.join(first, "key", "left").join(cut, ["doc_id", "key"], "left")
-    return joined.select(
-        "doc_id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("rest", "whole")).alias("kept_sha256"))
+    return rows.join(cut, ["doc_id", "key"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("rest", "whole").alias("kept_sha256"))
