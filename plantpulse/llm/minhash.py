@@ -33,7 +33,7 @@ MIN_SIMILARITY = 0.8
 #: Documents at the threshold share a bucket in some band with probability 0.9996.
 BANDS, ROWS = 20, 5
 COMPONENTS = BANDS * ROWS
-#: Leaders drawn per bucket, so that the few texts of a small bucket all meet. A quarter of them serves where a bucket holds more
+#: Leaders drawn per bucket, so that the few texts of a small bucket all meet. Half of them serve where a bucket holds more
 #: than twice as many: its texts share other buckets too, each with leaders of its own.
 LEADERS = 8
 #: Shingles hashed at a time; bounds memory whatever the length of the documents.
@@ -149,7 +149,7 @@ def _candidates(banded: DataFrame) -> DataFrame:
     filled = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(members.join(filled.hint("merge"), "band"))
     draws = [pick(F.struct(F.xxhash64("key", "band", F.lit(lot)).alias("lot"), "key"))["key"] for lot in range(LEADERS // 2) for pick in (F.min, F.max)]
-    enough = F.when(F.first("n") > 2 * LEADERS, LEADERS // 4).otherwise(LEADERS)
+    enough = F.when(F.first("n") > 2 * LEADERS, LEADERS // 2).otherwise(LEADERS)
     leaders = members.groupBy("band").agg(F.slice(F.array_distinct(F.array(*draws)), F.lit(1), enough).alias("leaders"))
     pairs = members.join(leaders, "band").select("key", F.explode("leaders").alias("leader")).filter("key <> leader")
     return pairs.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")).distinct()
