@@ -30,15 +30,6 @@ def dpmo(defects: str | Column, units: str | Column) -> Column:
     return F.try_divide(_col(defects).cast("double") * F.lit(1_000_000.0), _col(units).cast("double"))
 
 
-def exact_ratio(numerator: str | Column, denominator: str | Column, scale: int = 1) -> Column:
-    """scale * numerator / denominator as a wide exact decimal; null on a zero denominator."""
-    num = _col(numerator).cast("decimal(38,0)") if scale == 1 else (
-        _col(numerator).cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")
-    )
-    den = _col(denominator).cast("decimal(38,0)")
-    return F.when(den != 0, num.cast("decimal(38,12)") / den)
-
-
 def rounded_ratio(numerator: str | Column, denominator: str | Column, places: int, scale: int = 1) -> Column:
     """scale * numerator / denominator rounded half up to ``places`` decimals, as a double.
 
@@ -69,5 +60,11 @@ def format_thousands(c: str | Column) -> Column:
 def format_percent(rate: str | Column, places: int = 2) -> Column:
     """rate * 100 with ``places`` decimals (half to even from the exact double) and a % sign."""
     r = _col(rate).cast("double") * F.lit(100.0)
-    rounded = F.bround(r.cast("decimal(38,20)"), places).cast(f"decimal(38,{places})")
-    return F.concat(rounded.cast("string"), F.lit("%"))
+    steps = float(10**places)
+    below = F.floor(r * steps)
+    # Which side of the midpoint the double lies on. Its leading and trailing bits are scaled apart, so that nothing is rounded.
+    leading = r.cast("float").cast("double")
+    side = (leading * (2 * steps) - (2 * below + 1)) + (r - leading) * (2 * steps)
+    rounded = below + F.when((side > 0) | ((side == 0) & (below % 2 != 0)), 1).otherwise(0)
+    shown = (rounded.cast("decimal(30,0)") / F.lit(10**places).cast("decimal(7,0)")).cast(f"decimal(38,{places})")
+    return F.concat(shown.cast("string"), F.lit("%"))

@@ -29,12 +29,12 @@ def clustered_write(df: DataFrame, path: str, keys: list[str] = CLUSTER_KEYS, mo
     ``month_partitions`` the folders are also split by month of ``date_key``.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    writer = out.write.mode("error")
-    if month_partitions:
-        out = out.withColumn("month_key", month_key("date_key"))
-        writer = out.write.mode("error").partitionBy("month_key")
-    writer.parquet(path)
+    if not month_partitions:
+        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("error").parquet(path)
+        return
+    # Spark sorts a partitioned write by its folders unless the rows already are, and would lose the keys' order.
+    rows = df.withColumn("month_key", month_key("date_key"))
+    rows.repartitionByRange(n, *keys).sortWithinPartitions("month_key", *keys).write.mode("error").partitionBy("month_key").parquet(path)
 
 
 def lookup_write(df: DataFrame, path: str, keys: tuple[str, str] = ("machine_id", "event_ts"),
@@ -83,13 +83,6 @@ def layout_audit(stored: DataFrame, key: str = "date_key") -> DataFrame:
         F.coalesce("overlapping_files", F.lit(0)).cast("bigint").alias("overlapping_files"))
 
 
-def create_partitioned_table(spark: SparkSession, name: str, schema_ddl: str, partition_col: str, root: str) -> None:
-    """Create an empty external table whose partitions the catalog tracks one by one."""
-    if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING parquet PARTITIONED BY ({partition_col}) "
-                  f"LOCATION '{root}'")
-
-
 def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_col: str, values: list[int],
                        root: str) -> None:
     """Replace the listed partitions of ``name`` with ``rows``; listed values without rows are dropped.

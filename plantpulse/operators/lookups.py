@@ -1,9 +1,8 @@
 """Fact-to-dimension lookups: by code, and by code plus validity interval.
 
-Dimensions are broadcast only after their row count has been checked against
-a bound; above it the lookup falls back to a shuffled join, where adaptive
-execution splits the partitions of hot codes (one machine can carry a tenth
-of all rows). Lookups never drop or repeat fact rows when the dimension has
+Spark picks the join from the dimension's size: it is broadcast while small, and
+shuffled beyond that, where adaptive execution splits the partitions of hot codes
+(one machine can carry a tenth of all rows). Lookups never drop or repeat fact rows when the dimension has
 one row per code (or one valid version per instant).
 """
 
@@ -12,28 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def small_enough_to_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Count the dimension (stopping early past the bound) and say whether it may be broadcast."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The dimension with a broadcast hint when its checked size allows, else unchanged."""
-    return F.broadcast(dim) if small_enough_to_broadcast(dim, max_rows) else dim
-
-
-def attach_by_code(facts: DataFrame, dim: DataFrame, keys: list[str], how: str = "left",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_by_code(facts: DataFrame, dim: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join dimension columns onto facts on equal codes (nulls never match)."""
-    return facts.join(maybe_broadcast(dim, max_rows), keys, how)
+    return facts.join(dim, keys, how)
 
 
 def attach_valid_version(facts: DataFrame, versions: DataFrame, fact_codes: list[str], version_codes: list[str],
-                         at: str, take: dict[str, str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                         at: str, take: dict[str, str]) -> DataFrame:
     """Attach columns of the version whose [effective_from, effective_to) contains ``at``.
 
     ``take`` maps version columns to output names. A null instant or code, or
@@ -45,7 +30,6 @@ def attach_valid_version(facts: DataFrame, versions: DataFrame, fact_codes: list
         F.col("effective_from").alias("_v_from"), F.col("effective_to").alias("_v_to"),
         *[F.col(src).alias(dst) for src, dst in take.items()],
     )
-    v = maybe_broadcast(v, max_rows)
     cond = None
     for fc, vc in zip(fact_codes, version_codes):
         c = facts[fc] == v[f"_v_{vc}"]

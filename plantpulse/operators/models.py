@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators.repair import unplanned
 from plantpulse.operators.sensors import READING_PATHS, reading
-from plantpulse.operators.trends import day_number
+from plantpulse.operators.trends import day_number, key_date
 
-EPOCH = F.lit("1970-01-01").cast("date")
+EPOCH = date(1970, 1, 1)
 
 
 def _day(ts_col: str):
-    return F.datediff(F.to_date(F.col(ts_col)), EPOCH)
+    return F.datediff(F.to_date(F.col(ts_col)), F.lit(EPOCH))
 
 
 def _rolling(df: DataFrame, key: str, column: str, lo: int, hi: int, name: str) -> DataFrame:
@@ -46,7 +46,8 @@ def machine_day_features(curated_defects: DataFrame, downtime_log: DataFrame, ma
                          first_day: date, last_day: date) -> DataFrame:
     """One row per machine and day with trailing defect, sensor and stop history and the 7-day label.
 
-    History for day d uses events up to the end of d; the label is 1 when an
+    History for day d uses events up to the end of d. Stops from before the
+    days laid out here count in the totals, however long ago. The label is 1 when an
     unplanned stop of the machine falls on days d+1 to d+7.
     """
     defects = curated_defects.where(F.col("machine_id").isNotNull()).select(
@@ -67,7 +68,9 @@ def machine_day_features(curated_defects: DataFrame, downtime_log: DataFrame, ma
         (F.col("criticality_tier") == "B").cast("double").alias("tier_b"),
         F.col("install_date"),
         F.explode(F.sequence(F.lit(lo - 90), F.lit(hi + 7))).alias("day"))
-    grid = grid.join(d_daily, ["machine", "day"], "left").join(s_daily, ["machine", "day"], "left")
+    earlier = s_daily.where(F.col("day") < lo - 90).groupBy("machine").agg(
+        F.sum("s_count").alias("stops_before"), F.min("day").alias("first_stop_day"))
+    grid = grid.join(earlier, "machine", "left").join(d_daily, ["machine", "day"], "left").join(s_daily, ["machine", "day"], "left")
     grid = grid.na.fill(0, ["d_count", "d_rows", "t_sum", "t_n", "s_count", "s_minutes"]).na.fill(
         0.0, ["tier_a", "tier_b"])
     for column, window_lo, name in [
@@ -77,10 +80,10 @@ def machine_day_features(curated_defects: DataFrame, downtime_log: DataFrame, ma
     ]:
         grid = _rolling(grid, "machine", column, window_lo, 0, name)
     history = Window.partitionBy("machine").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
-    seen = F.col("day") - F.lit(lo - 90) + 1
+    seen = F.col("day") - F.least(F.lit(lo - 90), "first_stop_day") + 1
     grid = grid.withColumns({
-        "stops_all": F.coalesce(F.sum("s_count").over(history), F.lit(0)).cast("double"),
-        "age_years": F.coalesce(F.datediff(F.date_add(EPOCH, F.col("day").cast("int")), F.col("install_date"))
+        "stops_all": (F.coalesce(F.sum("s_count").over(history), F.lit(0)) + F.coalesce("stops_before", F.lit(0))).cast("double"),
+        "age_years": F.coalesce(F.datediff(F.date_add(F.lit(EPOCH), F.col("day").cast("int")), F.col("install_date"))
                                 / F.lit(365.25), F.lit(0.0)),
         "age_known": F.col("install_date").isNotNull().cast("double"),
     }).withColumns({
@@ -89,21 +92,21 @@ def machine_day_features(curated_defects: DataFrame, downtime_log: DataFrame, ma
     })
     grid = _rolling(grid, "machine", "s_count", 1, 7, "_future_stops")
     return grid.where(F.col("day").between(lo, hi)).select(
-        F.col("machine").alias("machine_id"), F.date_add(EPOCH, F.col("day").cast("int")).alias("score_date"),
+        F.col("machine").alias("machine_id"), F.date_add(F.lit(EPOCH), F.col("day").cast("int")).alias("score_date"),
         *MAINTENANCE_FEATURES, (F.col("_future_stops") > 0).cast("double").alias("label"))
 
 
 def predictive_maintenance(curated_defects: DataFrame, downtime_log: DataFrame, machine_master: DataFrame,
                            train_until: date = date(2024, 12, 1), score_from: date = date(2024, 12, 1),
-                           score_to: date = date(2024, 12, 24), history_from: date = date(2024, 1, 1)) -> DataFrame:
+                           score_to: date = date(2024, 12, 24), train_from: date = date(2024, 1, 1)) -> DataFrame:
     """Probability of an unplanned stop within seven days, per machine and scoring date.
 
-    A logistic regression is fitted on machine-days before ``train_until``
+    A logistic regression is fitted on machine-days whose label ends before ``train_until``
     and applied to every machine for each date from ``score_from`` to
     ``score_to``.
     """
-    feats = machine_day_features(curated_defects, downtime_log, machine_master, history_from, score_to)
-    train = feats.where(F.col("score_date") < F.lit(train_until))
+    feats = machine_day_features(curated_defects, downtime_log, machine_master, train_from, score_to)
+    train = feats.where(F.col("score_date") < F.date_sub(F.lit(train_until), 7))
     score = feats.where(F.col("score_date").between(F.lit(score_from), F.lit(score_to)))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=MAINTENANCE_FEATURES, outputCol="features"),
@@ -134,7 +137,7 @@ def defect_spike_scores(line_quality: DataFrame, kpis: DataFrame, threshold: flo
         "mean_7d": F.coalesce(F.avg("actual").over(by_line.rangeBetween(-7, -1)), F.lit(0.0)),
         "mean_28d": F.coalesce(F.avg("actual").over(by_line.rangeBetween(-28, -1)), F.lit(0.0)),
         "log_units": F.log1p(F.coalesce(F.col("units_produced"), F.lit(0)).cast("double")),
-        "weekend": F.dayofweek(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")).isin(1, 7).cast("double"),
+        "weekend": F.dayofweek(key_date("date_key")).isin(1, 7).cast("double"),
     })
     model = Pipeline(stages=[
         VectorAssembler(inputCols=SPIKE_FEATURES, outputCol="features"),

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.operators.lookups import maybe_broadcast
-
 # A JSON number, or a string holding a decimal number.
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -15,10 +13,16 @@ READING_PATHS = {"temperature": "$.temperature", "vibration": "$.vibration", "ai
 
 
 def reading(payload: str | Column, path: str) -> Column:
-    """The value at ``path`` as a double: numbers and numeric strings; anything else null."""
+    """The value at ``path`` as a double: numbers and numeric strings; anything else, and text that is not JSON, null.
+
+    The payload is parsed inside brackets, because the parser stops at the end
+    of the first value and would not see text after it.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    raw = F.get_json_object(p, path)
-    return F.when(raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    raw = F.try_variant_get(parsed, path.replace("$", "$[0]", 1), "string")
+    whole = F.try_variant_get(parsed, "$[1]", "string").isNull()
+    return F.when(whole & raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
 
 
 def sensor_readings(defect_log: DataFrame) -> DataFrame:
@@ -31,14 +35,14 @@ def sensor_anomalies(defect_log: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Readings whose temperature is more than ``sigmas`` population deviations from the machine mean.
 
     Machine statistics come from one partial aggregation; they have one row
-    per machine and are broadcast back to the readings after a size check.
+    per machine and are joined back to the readings.
     """
     temps = defect_log.where(F.col("sensor_payload").isNotNull() & F.col("machine_id").isNotNull()).select(
         "defect_event_id", "machine_id", reading("sensor_payload", READING_PATHS["temperature"]).alias("temperature"),
     ).where(F.col("temperature").isNotNull())
     stats = temps.groupBy("machine_id").agg(
         F.avg("temperature").alias("machine_mean"), F.stddev_pop("temperature").alias("machine_std"))
-    joined = temps.join(maybe_broadcast(stats), "machine_id")
+    joined = temps.join(stats, "machine_id")
     return joined.where(
         (F.col("machine_std") > 0)
         & (F.abs(F.col("temperature") - F.col("machine_mean")) > F.lit(sigmas) * F.col("machine_std"))

@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def key_date(date_key: str | Column) -> Column:
+    """The date of a yyyymmdd key. Built from its parts, as the text of an early year has too few digits to parse."""
+    c = (F.col(date_key) if isinstance(date_key, str) else date_key).cast("int")
+    return F.make_date((c / 10000).cast("int"), (c / 100).cast("int") % 100, c % 100)
+
+
 def day_number(date_key_col: str | Column) -> Column:
     """Days since 1970-01-01 of a yyyymmdd key, so ranges cross month and year ends."""
     c = F.col(date_key_col) if isinstance(date_key_col, str) else date_key_col
-    return F.datediff(F.to_date(c.cast("string"), "yyyyMMdd"), F.lit("1970-01-01").cast("date"))
+    return F.datediff(key_date(c), F.lit("1970-01-01").cast("date"))
 
 
 def factory_moving_average(factory_daily: DataFrame, rows: int = 7) -> DataFrame:

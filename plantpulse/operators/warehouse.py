@@ -213,8 +213,8 @@ def fact_downtime(downtime_log: DataFrame, dims: dict[str, DataFrame]) -> DataFr
         "downtime_type", "downtime_minutes", "reason_code", "event_ts")
 
 
-def new_facts(facts: DataFrame, loaded: DataFrame | None, key: str) -> DataFrame:
-    """Facts whose id is not loaded yet, so an append never creates a second row for an id."""
+def merged_facts(facts: DataFrame, loaded: DataFrame | None, key: str) -> DataFrame:
+    """One row per id: the fact as it is now, which brings corrections, or as loaded where the source has it no more."""
     if loaded is None:
         return facts
-    return facts.join(loaded.select(key), key, "left_anti")
+    return facts.unionByName(loaded.join(facts.select(key), key, "left_anti").select(facts.columns))

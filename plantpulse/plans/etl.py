@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantpulse.operators import curation, kpis
 from plantpulse.session import prepare
 from plantpulse.sinks.storage import job_dir, new_version_name, point_table, publish_table
-from plantpulse.sinks.writers import write_single_csv
+from plantpulse.sinks.writers import EXACT_TEXT, write_single_csv
 from plantpulse.sources.tables import RAW_DEFECT_COLUMNS, RAW_PRODUCTION_COLUMNS, read_table
 
 KPI_REPORT_SCHEMA = (
@@ -101,7 +101,7 @@ def batch_daily_kpis(spark: SparkSession, data_dir: str, output_dir: str | None
                                    read_table(spark, data_dir, "production_log"))
     path = os.path.join(job_dir(spark, "batch_kpis", root=output_dir), new_version_name())
     write_single_csv(report, path)
-    return spark.read.schema(KPI_REPORT_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(KPI_REPORT_SCHEMA).options(header=True, **EXACT_TEXT).csv(path)
 
 
 def unmatched_defect_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,9 @@ def production_preview_as_of(spark: SparkSession, data_dir: str, now: datetime |
 
 
 def apply_production_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change log into the stored curated production table by record id.
+    """Merge the change log into the curated production reports by record id.
+
+    The whole log is applied to the reports as they are now, so that later reports appear too.
 
     The merged table is written to a new folder and the ``production_merged``
     table switched to it, so a failed run leaves the previous table readable
@@ -136,9 +138,5 @@ def apply_production_changes(spark: SparkSession, data_dir: str, output_dir: str
     """
     prepare(spark, data_dir)
     base = job_dir(spark, "production_merge", root=output_dir)
-    if spark.catalog.tableExists("production_merged"):
-        target = spark.table("production_merged")
-    else:
-        target = curated_production(spark, data_dir)
-    merged = history.apply_production_changes(target, read_table(spark, data_dir, "production_changes"))
+    merged = history.apply_production_changes(curated_production(spark, data_dir), read_table(spark, data_dir, "production_changes"))
     return publish_table(spark, merged, "production_merged", base)

@@ -125,7 +125,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, now: datetime = DEFAU
     """Load every dimension, then every fact, storing each under its name; report row counts.
 
     Dimensions reuse the keys of the stored version, so a rerun keeps every
-    surrogate key. Facts only add ids not loaded yet. Each table is written to
+    surrogate key. Facts follow their source: new ids are added and corrected ones replaced. Each table is written to
     a new folder and switched in the catalog afterwards, so a failed run
     leaves the previous tables readable. Later loads read the stored
     dimensions by name.
@@ -162,8 +162,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, now: datetime = DEFAU
     }
     for name, df in facts.items():
         loaded = _existing(spark, name)
-        fresh = wh.new_facts(df, loaded, FACT_IDS[name])
-        store(name, fresh if loaded is None else loaded.unionByName(fresh))
+        store(name, wh.merged_facts(df, loaded, FACT_IDS[name]))
     counts = [(name, spark.table(name).count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

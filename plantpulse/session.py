@@ -13,6 +13,8 @@ def utc_session(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # The default timestamp format of Parquet files has no min/max values, so filters on it would skip nothing.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     return spark
 
 
@@ -45,7 +47,8 @@ def source_database(data_dir: str) -> str:
     import hashlib
     import os
 
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    folder = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return f"plantpulse_{digest}"
 
 

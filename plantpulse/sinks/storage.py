@@ -77,7 +77,15 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, base_dir: str,
 
 
 def point_table(spark: SparkSession, name: str, path: str, partition_by: list[str] | None = None) -> None:
-    """Register (or re-register) an external Parquet table at ``path``."""
+    """Register an external Parquet table at ``path``, or point the existing one there.
+
+    An existing table moves in one catalog change, so it is never missing.
+    Only a table with partitions or with other columns than before is made anew.
+    """
+    if not partition_by and spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by:

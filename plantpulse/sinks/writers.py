@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+#: Keeps white space in codes, and tells null from empty text, when writing and when reading back.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": r"\N"}
+
+
 def write_single_csv(report: DataFrame, path: str) -> None:
     """Write a small report as one CSV part file with a header into a new folder.
 
@@ -12,12 +16,4 @@ def write_single_csv(report: DataFrame, path: str) -> None:
     parallel and funnels only the final, already aggregated rows into the one
     writing task. Use it for reports, never for fact-sized data.
     """
-    report.repartition(1).write.mode("error").option("header", True).csv(path)
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write Parquet into a new folder; never overwrites an existing one."""
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    report.repartition(1).write.mode("error").options(header=True, **EXACT_TEXT).csv(path)

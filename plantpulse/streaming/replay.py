@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.parsing import date_key
-from plantpulse.operators.lookups import maybe_broadcast
 
 EVENT_FIELDS = ["event_ts", "factory_id", "line_id", "machine_id", "defect_type", "defect_count"]
 
@@ -29,7 +28,7 @@ def with_watermark(feed: DataFrame, delay_minutes: int = 10) -> DataFrame:
     marks = deliveries.select(
         "arrived_at",
         (F.max("_delivery_max").over(earlier) - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
-    return feed.join(maybe_broadcast(marks), "arrived_at")
+    return feed.join(marks, "arrived_at")
 
 
 def late_rows(feed: DataFrame, delay_minutes: int = 10) -> DataFrame:
