@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.functions.parsing import MISSING_TOKENS
-from plantpulse.operators import approx, pareto, periodic, repair, rollups, sensors, trends
-from plantpulse.operators.curation import curate_defects as curate_defect_rows
+from plantpulse.operators import approx, pareto, periodic, repair, restatements, rollups, sensors, stops, trends
+from plantpulse.operators.curation import curate_defects as curate_defect_rows, dedup_defect_events
 from plantpulse.operators import kpis as kpi_ops
 from plantpulse.operators.reports import Selection
 from plantpulse.operators import reports
@@ -222,3 +222,18 @@ def learned_defect_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame
     """Learned spike scores and alerts per line and day."""
     from plantpulse.operators import models
     return models.defect_spike_scores(daily_line_quality(spark, data_dir), _kpis(spark, data_dir))
+
+
+def machine_daily_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True downtime and availability per machine and day."""
+    return stops.machine_daily_downtime(_raw(spark, data_dir, "downtime_log"))
+
+
+def defects_around_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defects in the day before and after unplanned stops, per reason code."""
+    return stops.defects_around_stops(dedup_defect_events(_raw(spark, data_dir, "defect_log")), _raw(spark, data_dir, "downtime_log"))
+
+
+def kpi_restatements(spark: SparkSession, data_dir: str, delay_days: int = 2) -> DataFrame:
+    """Line-days whose figures changed after they were first reported."""
+    return restatements.kpi_restatements(_raw(spark, data_dir, "defect_log"), _raw(spark, data_dir, "production_log"), delay_days)

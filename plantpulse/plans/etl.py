@@ -12,10 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators import curation, kpis
-from plantpulse.session import prepare
+from plantpulse.session import prepare, utc_session
 from plantpulse.sinks.storage import job_dir, new_version_name, point_table, publish_table
 from plantpulse.sinks.writers import EXACT_TEXT, write_single_csv
-from plantpulse.sources.tables import RAW_DEFECT_COLUMNS, RAW_PRODUCTION_COLUMNS, read_table
+from plantpulse.sources.tables import RAW_DEFECT_COLUMNS, RAW_PRODUCTION_COLUMNS, read_defect_csv, read_production_csv, read_table
 
 KPI_REPORT_SCHEMA = (
     "date_key string, factory_id string, line_id string, total_units bigint, total_defects bigint, "
@@ -76,6 +76,20 @@ def etl_daily_quality_kpis(spark: SparkSession, data_dir: str, output_dir: str |
     missing += [f"production_log.{c}" for c in RAW_PRODUCTION_COLUMNS if c not in raw_production.columns]
     if missing:
         raise ValueError(f"Missing columns: {missing}")
+    return _store_kpi_run(spark, raw_defects, raw_production, output_dir)
+
+
+def csv_etl_run(spark: SparkSession, defects_csv: str, production_csv: str, output_dir: str | None = None) -> DataFrame:
+    """The cleaning ETL on CSV exports with a header row; columns are found by name.
+
+    Each path is a file or a folder of files. Missing columns fail with the path
+    before anything is written.
+    """
+    utc_session(spark)
+    return _store_kpi_run(spark, read_defect_csv(spark, defects_csv), read_production_csv(spark, production_csv), output_dir)
+
+
+def _store_kpi_run(spark: SparkSession, raw_defects: DataFrame, raw_production: DataFrame, output_dir: str | None) -> DataFrame:
     run = os.path.join(job_dir(spark, "etl_runs", root=output_dir), new_version_name())
     defects = curation.curate_defects(raw_defects)
     production = curation.curate_production(raw_production)

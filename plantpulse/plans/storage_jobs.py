@@ -33,6 +33,15 @@ def clustered_defects_rewrite(spark: SparkSession, data_dir: str, output_dir: st
     return spark.table("clustered_defects").select(*CURATED_DEFECT_COLUMNS)
 
 
+def clustered_production_rewrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite curated production clustered by date, factory and line, and switch ``clustered_production`` to it."""
+    path = os.path.join(job_dir(spark, "layout", "clustered_production", root=output_dir), new_version_name())
+    rows = curated_production(spark, data_dir)
+    layout.clustered_write(rows, path)
+    point_table(spark, "clustered_production", path, partition_by=["month_key"])
+    return spark.table("clustered_production").select(*rows.columns)
+
+
 def layout_audit(spark: SparkSession, data_dir: str, key: str = "date_key", output_dir: str | None = None) -> DataFrame:
     """Per-file key ranges and overlaps of the clustered defect table (written first if absent)."""
     if not spark.catalog.tableExists("clustered_defects"):

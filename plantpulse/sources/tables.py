@@ -15,6 +15,10 @@ RAW_DEFECT_COLUMNS = ["event_ts", "factory_id", "line_id", "machine_id", "defect
 RAW_PRODUCTION_COLUMNS = ["event_date", "factory_id", "line_id", "units_produced"]
 
 
+#: How exported text is quoted.
+CSV_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table under a data directory."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -43,8 +47,11 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 
     No schema inference: inference costs an extra pass over the data and a
     CSV schema would bind by position. Callers parse the columns they need.
+    Quotes inside a value are doubled, white space is kept, and a quoted value
+    may run over several lines, for which a file is read by one task: export
+    large tables as many files.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.options(header=True, multiLine=True, **CSV_TEXT).csv(path)
 
 
 def read_defect_csv(spark: SparkSession, path: str) -> DataFrame:
