@@ -97,18 +97,18 @@ def batch_daily_kpis(defect_log: DataFrame, production_log: DataFrame) -> DataFr
     )
 
 
-def line_daily_dpmo(curated_defects: DataFrame, curated_production: DataFrame) -> DataFrame:
+def line_daily_dpmo(curated_defects: DataFrame, curated_production: DataFrame, keys: list[str] = LINE_DAY) -> DataFrame:
     """Daily KPIs per factory line, rounded half up as warehouse reports show them.
 
     Production groups keep null keys; defects match on equal non-null keys.
     Rate is rounded to 6 places and DPMO to 2, both from exact quotients.
     """
-    d = daily_defects(curated_defects, alias="defects")
-    p = daily_production(curated_production)
+    d = daily_defects(curated_defects, keys, alias="defects")
+    p = daily_production(curated_production, keys)
     return (
-        p.join(d, LINE_DAY, "left")
+        p.join(d, keys, "left")
         .select(
-            *LINE_DAY,
+            *keys,
             F.col("units_produced").cast("bigint").alias("units_produced"),
             F.coalesce(F.col("defects"), F.lit(0)).cast("bigint").alias("defects"),
         )

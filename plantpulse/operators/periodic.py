@@ -116,8 +116,8 @@ def shift_quality(curated_defects: DataFrame, curated_production: DataFrame, ros
     return agg.withColumn("defect_rate", defect_rate("defect_count", "units_produced"))
 
 
-def daily_line_oee(curated_defects: DataFrame, curated_production: DataFrame, dim_line: DataFrame) -> DataFrame:
-    """Availability, performance, quality and OEE per line and day with production.
+def rated_line_oee(curated_defects: DataFrame, curated_production: DataFrame, dim_line: DataFrame) -> DataFrame:
+    """OEE per line and day with production, and the line version that it was rated by.
 
     The rated speed is the ``max_throughput_hr`` of the line version valid at
     00:00 UTC of the day, looked up on the aggregated line-days.
@@ -129,16 +129,21 @@ def daily_line_oee(curated_defects: DataFrame, curated_production: DataFrame, di
     days = prod.join(defects, LINE_DAY, "left").withColumn("defects", F.coalesce("defects", F.lit(0)))
     days = days.withColumn("_at", F.col("_day").cast("timestamp"))
     rated = attach_valid_version(days, dim_line, ["factory_id", "line_id"], ["factory_code", "line_code"], "_at",
-                                 {"max_throughput_hr": "rate_hr"})
+                                 {"max_throughput_hr": "max_throughput_hr", "effective_from": "version_from"})
     availability = safe_ratio("run", F.col("run") + F.col("unplanned"))
-    performance = safe_ratio("units", F.col("run").cast("double") / F.lit(60.0) * F.col("rate_hr").cast("double"))
+    performance = safe_ratio("units", F.col("run").cast("double") / F.lit(60.0) * F.col("max_throughput_hr").cast("double"))
     quality = safe_ratio(F.col("units") - F.col("defects"), "units")
     return rated.select(
-        *LINE_DAY, availability.alias("availability"), performance.alias("performance"),
+        *LINE_DAY, "version_from", "max_throughput_hr", availability.alias("availability"), performance.alias("performance"),
         quality.alias("quality")).withColumn(
         "oee", F.col("availability") * F.col("performance") * F.col("quality"))
 
 
+def daily_line_oee(curated_defects: DataFrame, curated_production: DataFrame, dim_line: DataFrame) -> DataFrame:
+    """Availability, performance, quality and OEE per line and day with production."""
+    return rated_line_oee(curated_defects, curated_production, dim_line).drop("version_from", "max_throughput_hr")
+
+
 def defect_cost_by_family(curated_defects: DataFrame, product_master: DataFrame) -> DataFrame:
     """Monthly defect count and exact cost per product family with each family's cost share."""
     per_sku = curated_defects.groupBy(month_key("date_key").alias("month_key"), "sku").agg(

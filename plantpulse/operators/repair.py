@@ -13,13 +13,13 @@ def unplanned(downtime_log: DataFrame) -> DataFrame:
     return downtime_log.where(F.col("downtime_type") == F.lit(UNPLANNED))
 
 
-def machine_mttr(downtime_log: DataFrame) -> DataFrame:
+def machine_mttr(downtime_log: DataFrame, machine: str = "machine_id") -> DataFrame:
     """Incidents, mean and exact 90th percentile (linear interpolation) of repair minutes.
 
     ``percentile`` keeps a value-to-count map per machine and merges partial
     maps, so its memory grows with distinct minute values, not with incidents.
     """
-    return unplanned(downtime_log).groupBy("machine_id").agg(
+    return unplanned(downtime_log).groupBy(machine).agg(
         F.count(F.lit(1)).cast("bigint").alias("incidents"),
         F.avg("downtime_minutes").alias("avg_repair_minutes"),
         F.percentile(F.col("downtime_minutes").cast("double"), F.lit(0.9)).alias("p90_repair_minutes"),

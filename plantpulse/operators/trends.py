@@ -32,13 +32,13 @@ def day_number(date_key_col: str | Column) -> Column:
     return F.datediff(key_date(c), F.lit("1970-01-01").cast("date"))
 
 
-def factory_moving_average(factory_daily: DataFrame, rows: int = 7) -> DataFrame:
+def factory_moving_average(factory_daily: DataFrame, rows: int = 7, factory: str = "factory_id") -> DataFrame:
     """Mean of this row and up to ``rows - 1`` earlier rows of the same factory.
 
     The frame counts rows, not days: days without defects are skipped.
     """
-    w = Window.partitionBy("factory_id").orderBy("date_key").rowsBetween(-(rows - 1), 0)
-    return factory_daily.select("date_key", "factory_id", "total_defects",
+    w = Window.partitionBy(factory).orderBy("date_key").rowsBetween(-(rows - 1), 0)
+    return factory_daily.select("date_key", factory, "total_defects",
                                 F.avg("total_defects").over(w).alias("ma_7d_defects"))
 
 

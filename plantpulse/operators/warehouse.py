@@ -112,6 +112,11 @@ def dim_line(line_changes: DataFrame, factories: DataFrame, existing: DataFrame
                          "effective_from", "effective_to")
 
 
+def revised_changes(changes: DataFrame, revisions: DataFrame, natural_key: list[str]) -> DataFrame:
+    """A change list with later revisions; a revision replaces the change of the same member and time."""
+    return changes.join(revisions, [*natural_key, "changed_at"], "left_anti").unionByName(revisions.select(changes.columns))
+
+
 def dim_machine(machine_master: DataFrame, lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per machine, linked to the current version of its line."""
     machines = machine_master.dropDuplicates(["machine_code"])
@@ -179,17 +184,25 @@ def _versioned_keys(facts: DataFrame, factories: DataFrame, lines: DataFrame, at
                                 {"line_key": "line_key"})
 
 
-def fact_defects(events: DataFrame, dims: dict[str, DataFrame], now: datetime | str) -> DataFrame:
-    """Defect facts with the keys valid at event time; unmatched codes give null keys."""
+FACT_DEFECT_COLUMNS = [
+    "defect_event_id", "date_key", "factory_key", "line_key", "machine_key", "product_key", "operator_key", "defect_key",
+    "defect_count", "defect_cost", "event_ts", "sensor_payload", "ingestion_ts",
+]
+
+
+def keyed_defects(events: DataFrame, dims: dict[str, DataFrame], now: datetime | str) -> DataFrame:
+    """Defect events with the keys valid at event time beside their codes; unmatched codes give null keys."""
     f = _versioned_keys(events, dims["dim_factory"], dims["dim_line"], "event_ts")
     f = _code_key(f, dims["dim_machine"], "machine_id", "machine_code", "machine_key")
     f = _code_key(f, dims["dim_product"], "sku", "sku", "product_key")
     f = _code_key(f, dims["dim_operator"], "operator_id", "operator_id", "operator_key")
     f = _code_key(f, dims["dim_defect"], "defect_code", "defect_code", "defect_key")
-    return f.select(
-        "defect_event_id", "date_key", "factory_key", "line_key", "machine_key", "product_key", "operator_key",
-        "defect_key", "defect_count", "defect_cost", "event_ts", "sensor_payload",
-        instant_literal(now).alias("ingestion_ts"))
+    return f.withColumn("ingestion_ts", instant_literal(now))
+
+
+def fact_defects(events: DataFrame, dims: dict[str, DataFrame], now: datetime | str) -> DataFrame:
+    """Defect facts: the keys valid at event time and the measures, without the codes."""
+    return keyed_defects(events, dims, now).select(*FACT_DEFECT_COLUMNS)
 
 
 def fact_production(curated: DataFrame, dims: dict[str, DataFrame], now: datetime | str) -> DataFrame:

@@ -17,7 +17,9 @@ from plantpulse.operators.curation import curate_defects as curate_defect_rows,
 from plantpulse.operators import kpis as kpi_ops
 from plantpulse.operators.reports import Selection
 from plantpulse.operators import reports
+from plantpulse.operators.warehouse import dim_line, revised_changes
 from plantpulse.plans.etl import curated_defects, curated_production
+from plantpulse.plans.warehouse import current_dimension
 from plantpulse.session import prepare
 from plantpulse.sources.tables import read_table
 
@@ -206,9 +208,16 @@ def top_expensive_queries(spark: SparkSession, data_dir: str, now: datetime = da
 
 def daily_line_oee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall equipment effectiveness per line and day."""
-    from plantpulse.plans.warehouse import load_dim_line
     return periodic.daily_line_oee(curated_defects(spark, data_dir), curated_production(spark, data_dir),
-                                   load_dim_line(spark, data_dir))
+                                   current_dimension(spark, data_dir, "dim_line"))
+
+
+def rerated_line_oee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment effectiveness per line and day by the ratings as later revised, with the line version used."""
+    changes = revised_changes(_raw(spark, data_dir, "line_changes"), _raw(spark, data_dir, "line_revisions"),
+                              ["factory_code", "line_code"])
+    lines = dim_line(changes, current_dimension(spark, data_dir, "dim_factory"))
+    return periodic.rated_line_oee(curated_defects(spark, data_dir), curated_production(spark, data_dir), lines)
 
 
 def predictive_maintenance_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.functions.parsing import instant_literal
+from plantpulse.functions.parsing import instant_literal, month_key
 from plantpulse.operators import history, layout, rollups
 from plantpulse.plans.etl import curated_defects, curated_production
 from plantpulse.session import prepare
@@ -49,17 +49,25 @@ def layout_audit(spark: SparkSession, data_dir: str, key: str = "date_key", outp
     return layout.layout_audit(spark.table("clustered_defects"), key)
 
 
+def store_defects_by_machine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store curated defects for lookups by machine and time as table ``defects_by_machine``."""
+    path = os.path.join(job_dir(spark, "layout", "defects_by_machine", root=output_dir), new_version_name())
+    layout.lookup_write(curated_defects(spark, data_dir), path)
+    point_table(spark, "defects_by_machine", path)
+    return spark.table("defects_by_machine")
+
+
 def machine_event_lookup(spark: SparkSession, data_dir: str, machine_id: str | None = None,
                          event_ts: datetime | str | None = None, output_dir: str | None = None) -> DataFrame:
     """Defect events of one machine at one exact instant, from a lookup-friendly copy.
 
     Without explicit values the probe is the machine and time of the curated
-    event with the smallest id, so the lookup always has something to find.
+    event with the smallest id, so the lookup always has something to find. The copy is
+    written by the first lookup; :func:`store_defects_by_machine` brings it up to date.
     """
     prepare(spark, data_dir)
-    path = os.path.join(job_dir(spark, "layout", "defects_by_machine", root=output_dir), new_version_name())
-    layout.lookup_write(curated_defects(spark, data_dir), path)
-    point_table(spark, "defects_by_machine", path)
+    if not spark.catalog.tableExists("defects_by_machine"):
+        store_defects_by_machine(spark, data_dir, output_dir)
     stored = spark.table("defects_by_machine")
     if machine_id is None or event_ts is None:
         probe = (stored.where(F.col("machine_id").isNotNull()).orderBy("defect_event_id")
@@ -75,21 +83,19 @@ def machine_event_lookup(spark: SparkSession, data_dir: str, machine_id: str | N
         "defect_event_id", "event_ts", "machine_id", "defect_code", "defect_count", "date_key")
 
 
-LINE_QUALITY_DDL = ("factory_id string, line_id string, total_defects bigint, total_defect_cost decimal(24,2), "
-                    "date_key int")
+LINE_QUALITY_COLUMNS = ["date_key", "factory_id", "line_id", "total_defects", "total_defect_cost"]
 
 
 def store_line_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the daily line aggregate as table ``daily_line_quality``, one catalog partition per date."""
+    """Store the daily line aggregate as table ``daily_line_quality``, one catalog partition per month."""
     prepare(spark, data_dir)
     base = job_dir(spark, "line_quality", root=output_dir)
     rows = rollups.daily_line_quality(curated_defects(spark, data_dir))
     path = os.path.join(base, new_version_name())
-    rows.select("factory_id", "line_id", "total_defects", "total_defect_cost", "date_key").repartition(
-        "date_key").write.mode("error").partitionBy("date_key").parquet(path)
-    point_table(spark, "daily_line_quality", path, partition_by=["date_key"])
-    return spark.table("daily_line_quality").select(
-        "date_key", "factory_id", "line_id", "total_defects", "total_defect_cost")
+    by_month = rows.withColumn("month_key", month_key("date_key")).repartition("month_key")
+    by_month.write.mode("error").partitionBy("month_key").parquet(path)
+    point_table(spark, "daily_line_quality", path, partition_by=["month_key"])
+    return spark.table("daily_line_quality").select(*LINE_QUALITY_COLUMNS)
 
 
 def daily_line_quality_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +107,8 @@ def refresh_line_quality(spark: SparkSession, data_dir: str, changed_dates: list
                          output_dir: str | None = None) -> DataFrame:
     """Recompute only the changed dates of the stored aggregate from the current defect log.
 
-    Only the partitions of ``changed_dates`` are rewritten; a changed date
-    with no rows left is dropped from the table. Without a stored table the
+    Only the months of ``changed_dates`` are rewritten, their other dates as stored; a changed date
+    with no rows left is gone from the table. Without a stored table the
     whole aggregate is stored first. Without ``changed_dates`` the dates
     whose stored rows differ from a recomputation are found by comparing
     both at the date grain.
@@ -116,10 +122,12 @@ def refresh_line_quality(spark: SparkSession, data_dir: str, changed_dates: list
         diff = stored.exceptAll(current).unionByName(current.exceptAll(stored))
         changed_dates = [r[0] for r in diff.select("date_key").distinct().collect()]
     if changed_dates:
-        rows = current.where(F.col("date_key").isin(changed_dates)).select(
-            "factory_id", "line_id", "total_defects", "total_defect_cost", "date_key")
+        months = sorted({date // 100 for date in changed_dates})
+        changed = F.col("date_key").isin(changed_dates)
+        others = spark.table("daily_line_quality").where(F.col("month_key").isin(months) & ~changed).select(*current.columns)
+        rows = current.where(changed).unionByName(others).withColumn("month_key", month_key("date_key")).repartition("month_key")
         base = job_dir(spark, "line_quality", root=output_dir)
-        layout.replace_partitions(spark, "daily_line_quality", rows, "date_key", list(changed_dates), base)
+        layout.replace_partitions(spark, "daily_line_quality", rows, "month_key", months, base)
     return spark.table("daily_line_quality").select(*current.columns)
 
 

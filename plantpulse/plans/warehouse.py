@@ -42,82 +42,120 @@ def build_date_dimension(spark: SparkSession, data_dir: str, start: str | None =
     return wh.build_date_dimension(spark, None, None, bounds)
 
 
+#: Each dimension's source table, the dimension its rows refer to, and its build, in load order.
+DIMENSIONS = {
+    "dim_factory": ("factory_changes", None, wh.dim_factory),
+    "dim_line": ("line_changes", "dim_factory", wh.dim_line),
+    "dim_machine": ("machine_master", "dim_line", wh.dim_machine),
+    "dim_product_family": ("product_master", None, wh.dim_product_family),
+    "dim_product": ("product_master", "dim_product_family", wh.dim_product),
+    "dim_defect_category": ("defect_catalog", None, wh.dim_defect_category),
+    "dim_defect": ("defect_catalog", "dim_defect_category", wh.dim_defect),
+    "dim_operator": ("operator_roster", None, wh.dim_operator),
+}
+DEFECT_DIMENSIONS = ["dim_factory", "dim_line", "dim_machine", "dim_product", "dim_operator", "dim_defect"]
+PRODUCTION_DIMENSIONS = ["dim_factory", "dim_line", "dim_product", "dim_operator"]
+DOWNTIME_DIMENSIONS = ["dim_factory", "dim_line", "dim_machine"]
+FACT_IDS = {"fact_defects": "defect_event_id", "fact_production": "production_id", "fact_downtime": "downtime_id"}
+
+
+def current_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dimension as its sources give it now (lazy, not stored); stored members keep their keys."""
+    source, parent, build = DIMENSIONS[name]
+    parents = [current_dimension(spark, data_dir, parent)] if parent else []
+    return build(_raw(spark, data_dir, source), *parents, existing=_existing(spark, name))
+
+
+def load_dimensions(spark: SparkSession, data_dir: str, names: list[str], output_dir: str | None = None) -> dict[str, DataFrame]:
+    """Store the named dimensions and those they refer to, each once, and return them by name.
+
+    Members already stored keep their keys, and new ones get keys above the largest.
+    """
+    prepare(spark, data_dir)
+    base = job_dir(spark, "warehouse", root=output_dir)
+    loaded: dict[str, DataFrame] = {}
+
+    def load(name: str) -> DataFrame:
+        if name not in loaded:
+            source, parent, build = DIMENSIONS[name]
+            parents = [load(parent)] if parent else []
+            rows = build(_raw(spark, data_dir, source), *parents, existing=_existing(spark, name))
+            loaded[name] = publish_table(spark, rows, name, base)
+        return loaded[name]
+
+    for name in names:
+        load(name)
+    return loaded
+
+
 def load_dim_factory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effective-dated factory versions with surrogate keys."""
-    return wh.dim_factory(_raw(spark, data_dir, "factory_changes"), _existing(spark, "dim_factory"))
+    """Store effective-dated factory versions with surrogate keys."""
+    return load_dimensions(spark, data_dir, ["dim_factory"])["dim_factory"]
 
 
 def load_dim_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effective-dated line versions linked to the factory version valid at their start."""
-    return wh.dim_line(_raw(spark, data_dir, "line_changes"), load_dim_factory(spark, data_dir),
-                       _existing(spark, "dim_line"))
+    """Store effective-dated line versions linked to the factory version valid at their start."""
+    return load_dimensions(spark, data_dir, ["dim_line"])["dim_line"]
 
 
 def load_dim_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines linked to their line's current version."""
-    return wh.dim_machine(_raw(spark, data_dir, "machine_master"), load_dim_line(spark, data_dir),
-                          _existing(spark, "dim_machine"))
+    """Store machines linked to their line's current version."""
+    return load_dimensions(spark, data_dir, ["dim_machine"])["dim_machine"]
 
 
 def load_dim_product_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product families with their most frequent name."""
-    return wh.dim_product_family(_raw(spark, data_dir, "product_master"), _existing(spark, "dim_product_family"))
+    """Store product families with their most frequent name."""
+    return load_dimensions(spark, data_dir, ["dim_product_family"])["dim_product_family"]
 
 
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products linked to their family."""
-    return wh.dim_product(_raw(spark, data_dir, "product_master"), load_dim_product_family(spark, data_dir),
-                          _existing(spark, "dim_product"))
+    """Store products linked to their family."""
+    return load_dimensions(spark, data_dir, ["dim_product"])["dim_product"]
 
 
 def load_dim_defect_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect categories from the catalog."""
-    return wh.dim_defect_category(_raw(spark, data_dir, "defect_catalog"), _existing(spark, "dim_defect_category"))
+    """Store defect categories from the catalog."""
+    return load_dimensions(spark, data_dir, ["dim_defect_category"])["dim_defect_category"]
 
 
 def load_dim_defect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect codes linked to their category."""
-    return wh.dim_defect(_raw(spark, data_dir, "defect_catalog"), load_dim_defect_category(spark, data_dir),
-                         _existing(spark, "dim_defect"))
+    """Store defect codes linked to their category."""
+    return load_dimensions(spark, data_dir, ["dim_defect"])["dim_defect"]
 
 
 def load_dim_operator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operators with surrogate keys; names as stored."""
-    return wh.dim_operator(_raw(spark, data_dir, "operator_roster"), _existing(spark, "dim_operator"))
-
-
-def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "dim_factory": load_dim_factory(spark, data_dir),
-        "dim_line": load_dim_line(spark, data_dir),
-        "dim_machine": load_dim_machine(spark, data_dir),
-        "dim_product": load_dim_product(spark, data_dir),
-        "dim_operator": load_dim_operator(spark, data_dir),
-        "dim_defect": load_dim_defect(spark, data_dir),
-    }
+    """Store operators with surrogate keys; names as in the roster."""
+    return load_dimensions(spark, data_dir, ["dim_operator"])["dim_operator"]
+
+
+def _store_facts(spark: SparkSession, name: str, facts: DataFrame, output_dir: str | None) -> DataFrame:
+    merged = wh.merged_facts(facts, _existing(spark, name), FACT_IDS[name])
+    return publish_table(spark, merged, name, job_dir(spark, "warehouse", root=output_dir))
 
 
-def load_fact_defects(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Defect facts from the deduplicated events with keys valid at event time."""
+def load_fact_defects(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_LOAD_TIME, output_dir: str | None = None,
+                      dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Merge the deduplicated defect events, with keys valid at event time, into ``fact_defects``."""
+    dims = dims or load_dimensions(spark, data_dir, DEFECT_DIMENSIONS, output_dir)
     events = curation.dedup_defect_events(_raw(spark, data_dir, "defect_log"))
-    return wh.fact_defects(events, _dims(spark, data_dir), now)
+    return _store_facts(spark, "fact_defects", wh.fact_defects(events, dims, now), output_dir)
 
 
-def load_fact_production(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Production facts, one per record, with keys valid on the production date."""
-    return wh.fact_production(curated_production(spark, data_dir), _dims(spark, data_dir), now)
+def load_fact_production(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_LOAD_TIME, output_dir: str | None = None,
+                         dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Merge the production records, with keys valid on the production date, into ``fact_production``."""
+    dims = dims or load_dimensions(spark, data_dir, PRODUCTION_DIMENSIONS, output_dir)
+    return _store_facts(spark, "fact_production", wh.fact_production(curated_production(spark, data_dir), dims, now), output_dir)
 
 
-def load_fact_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downtime facts with keys valid at the stop's time."""
-    return wh.fact_downtime(_raw(spark, data_dir, "downtime_log"), _dims(spark, data_dir))
+def load_fact_downtime(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Merge the machine stops, with keys valid at the stop's time, into ``fact_downtime``."""
+    dims = dims or load_dimensions(spark, data_dir, DOWNTIME_DIMENSIONS, output_dir)
+    return _store_facts(spark, "fact_downtime", wh.fact_downtime(_raw(spark, data_dir, "downtime_log"), dims), output_dir)
 
 
-WAREHOUSE_TABLES = [
-    "dim_date", "dim_factory", "dim_line", "dim_machine", "dim_product_family", "dim_product",
-    "dim_defect_category", "dim_defect", "dim_operator", "fact_defects", "fact_production", "fact_downtime",
-]
-FACT_IDS = {"fact_defects": "defect_event_id", "fact_production": "production_id", "fact_downtime": "downtime_id"}
+WAREHOUSE_TABLES = ["dim_date", *DIMENSIONS, *FACT_IDS]
 
 
 def warehouse_load_run(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_LOAD_TIME,
@@ -131,38 +169,11 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, now: datetime = DEFAU
     dimensions by name.
     """
     prepare(spark, data_dir)
-    base = job_dir(spark, "warehouse", root=output_dir)
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        return publish_table(spark, df, name, base)
-
-    store("dim_date", build_date_dimension(spark, data_dir, start, end))
-    factories = store("dim_factory", wh.dim_factory(_raw(spark, data_dir, "factory_changes"),
-                                                    _existing(spark, "dim_factory")))
-    lines = store("dim_line", wh.dim_line(_raw(spark, data_dir, "line_changes"), factories,
-                                          _existing(spark, "dim_line")))
-    machines = store("dim_machine", wh.dim_machine(_raw(spark, data_dir, "machine_master"), lines,
-                                                   _existing(spark, "dim_machine")))
-    families = store("dim_product_family", wh.dim_product_family(_raw(spark, data_dir, "product_master"),
-                                                                 _existing(spark, "dim_product_family")))
-    products = store("dim_product", wh.dim_product(_raw(spark, data_dir, "product_master"), families,
-                                                   _existing(spark, "dim_product")))
-    categories = store("dim_defect_category", wh.dim_defect_category(_raw(spark, data_dir, "defect_catalog"),
-                                                                     _existing(spark, "dim_defect_category")))
-    defects = store("dim_defect", wh.dim_defect(_raw(spark, data_dir, "defect_catalog"), categories,
-                                                _existing(spark, "dim_defect")))
-    operators = store("dim_operator", wh.dim_operator(_raw(spark, data_dir, "operator_roster"),
-                                                      _existing(spark, "dim_operator")))
-    dims = {"dim_factory": factories, "dim_line": lines, "dim_machine": machines, "dim_product": products,
-            "dim_operator": operators, "dim_defect": defects}
-    facts = {
-        "fact_defects": wh.fact_defects(curation.dedup_defect_events(_raw(spark, data_dir, "defect_log")), dims, now),
-        "fact_production": wh.fact_production(curated_production(spark, data_dir), dims, now),
-        "fact_downtime": wh.fact_downtime(_raw(spark, data_dir, "downtime_log"), dims),
-    }
-    for name, df in facts.items():
-        loaded = _existing(spark, name)
-        store(name, wh.merged_facts(df, loaded, FACT_IDS[name]))
+    publish_table(spark, build_date_dimension(spark, data_dir, start, end), "dim_date", job_dir(spark, "warehouse", root=output_dir))
+    dims = load_dimensions(spark, data_dir, list(DIMENSIONS), output_dir)
+    load_fact_defects(spark, data_dir, now, output_dir, dims)
+    load_fact_production(spark, data_dir, now, output_dir, dims)
+    load_fact_downtime(spark, data_dir, output_dir, dims)
     counts = [(name, spark.table(name).count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -240,7 +251,7 @@ def masked_operator_roster(spark: SparkSession, data_dir: str, role: str = gover
 
 def visible_factories(spark: SparkSession, data_dir: str, role: str = governance.ENGINEER) -> DataFrame:
     """Factory dimension rows a role may see."""
-    return governance.visible_factories(load_dim_factory(spark, data_dir), role)
+    return governance.visible_factories(current_dimension(spark, data_dir, "dim_factory"), role)
 
 
 def scoped_defects(spark: SparkSession, data_dir: str, role: str = governance.ENGINEER) -> DataFrame:
