@@ -9,10 +9,11 @@ with the probability of the documents' weighted Jaccard similarity. The weight
 axis is laid out in levels of doubling width: a shingle that occurs a thousand
 times costs ten processes, and few points of any process are ever generated.
 
-Signatures are banded. In each band's bucket all documents are compared with a
-few leaders, drawn anew for every band, by the exact overlap of their bags. So the
-work grows with the documents and not with the pairs of a large group, and the
-groups hold together through the leaders.
+Signatures are banded. All documents that share a bucket are compared by the exact
+overlap of their bags, unless they are known to be in one group by then. In a large
+bucket they first meet a few leaders, drawn anew for every band, which joins most of
+each group at little cost. Where several groups are left in such a bucket, their
+documents are compared across the groups, block against block.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ MIN_SIMILARITY = 0.8
 #: Documents at the threshold share a bucket in some band with probability 0.9996.
 BANDS, ROWS = 20, 5
 COMPONENTS = BANDS * ROWS
-#: Leaders drawn per bucket, so that the few texts of a small bucket all meet. Half of them serve where a bucket holds more
-#: than twice as many: its texts share other buckets too, each with leaders of its own.
-LEADERS = 8
+#: In buckets of up to so many texts all pairs are listed.
+FEW = 8
+#: Leaders drawn in larger buckets.
+LEADERS = 4
+#: Bytes of packed bags in a block. A larger bucket is compared block against block.
+BLOCK_BYTES = 4 << 20
 #: Shingles hashed at a time; bounds memory whatever the length of the documents.
 SHINGLES_AT_ONCE = 400_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -143,14 +147,18 @@ def _banded(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(hashed, "key binary, bands array<long>")
 
 
-def _candidates(banded: DataFrame) -> DataFrame:
-    """``key, leader`` pairs to compare, each once."""
+def _members(banded: DataFrame) -> DataFrame:
+    """``band, key, n`` for every bucket of ``n > 1`` texts."""
     members = banded.select("key", F.explode("bands").alias("band"))
     filled = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(filled.hint("merge"), "band"))
+    return members.join(filled.hint("merge"), "band")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """``key, leader`` pairs to compare first, each once: all pairs of small buckets, the leaders' pairs of large ones."""
     draws = [pick(F.struct(F.xxhash64("key", "band", F.lit(lot)).alias("lot"), "key"))["key"] for lot in range(LEADERS // 2) for pick in (F.min, F.max)]
-    enough = F.when(F.first("n") > 2 * LEADERS, LEADERS // 2).otherwise(LEADERS)
-    leaders = members.groupBy("band").agg(F.slice(F.array_distinct(F.array(*draws)), F.lit(1), enough).alias("leaders"))
+    everyone = F.collect_set(F.when(F.col("n") <= FEW, F.col("key")))
+    leaders = members.groupBy("band").agg(F.array_union(everyone, F.array(*draws)).alias("leaders"))
     pairs = members.join(leaders, "band").select("key", F.explode("leaders").alias("leader")).filter("key <> leader")
     return pairs.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")).distinct()
 
@@ -170,11 +178,59 @@ def _unpack(bag: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(bag, dtype=np.uint64, count=size), np.frombuffer(bag, dtype="<u4", offset=8 * size).astype(np.int64)
 
 
+def _paired_blocks(members: DataFrame, components: DataFrame, banded: DataFrame, bags: DataFrame) -> DataFrame:
+    """The texts of large buckets that hold several groups, once for every pairing of their block: ``left`` with ``right``."""
+    placed = members.filter(F.col("n") > FEW).join(components, F.col("key") == F.col("id"), "left").select(
+        "band", "key", F.coalesce("component", "key").alias("component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
+    placed = stored(placed.join(mixed, "band"))
+    texts = stored(bags.join(banded, "key").join(placed.select("key").distinct(), "key", "left_semi"))
+    sizes = placed.join(texts.select("key", F.length("bag").alias("size")), "key")
+    blocks = sizes.groupBy("band").agg(F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks"))
+    paired = placed.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return paired.select("band", "key", "component", "own", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")).join(texts, "key")
+
+
+def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """``a, b``: links that join the groups of two blocks of a bucket. A pair that shares an earlier band is compared there."""
+    band, left, right = (int(rows[c].iloc[0]) for c in ("band", "left", "right"))
+    keys, own = rows.key.to_numpy(), rows.own.to_numpy()
+    bands = np.stack(rows.bands.to_numpy())
+    bands = bands[:, :int(np.flatnonzero(bands[0] == band)[0])]
+    group = np.unique(rows.component.to_numpy(), return_inverse=True)[1]
+    bags = [_unpack(bag) for bag in rows.bag]
+    total = np.array([count.sum() for _, count in bags])
+    starts = np.cumsum([0] + [len(count) for _, count in bags])
+    count = np.concatenate([count for _, count in bags])
+    distinct, shingle = np.unique(np.concatenate([hashes for hashes, _ in bags]), return_inverse=True)
+    weight = np.zeros(len(distinct), dtype=np.int64)
+    second = own == right
+    links = []
+    for i in np.flatnonzero(own == left):
+        if left == right:
+            second[i] = False
+        others = np.flatnonzero(second & (group != group[i]))
+        others = others[~(bands[others] == bands[i]).any(axis=1)]
+        if not len(others):
+            continue
+        mine = slice(starts[i], starts[i + 1])
+        weight[shingle[mine]] = count[mine]
+        shared = np.add.reduceat(np.minimum(weight[shingle], count), starts[:-1])[others]
+        weight[shingle[mine]] = 0
+        for j in others[shared / (total[i] + total[others] - shared) >= MIN_SIMILARITY]:
+            if group[j] != group[i]:
+                links.append((keys[i], keys[j]))
+                group[group == group[j]] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
 def near_duplicate_links(docs: DataFrame) -> DataFrame:
-    """``a, b``: keys of texts (see ``text_key``) whose bags overlap by at least ``MIN_SIMILARITY``; they join every group of near duplicates."""
+    """``a, b``: keys of texts (see ``text_key``) in one group. The links join all texts whose bags overlap by at least ``MIN_SIMILARITY``."""
     texts = docs.filter(F.col("text").isNotNull()).select(text_key(F.col("text")).alias("key"), "text")
     banded = stored(_banded(texts).groupBy("key").agg(F.first("bands").alias("bands")))
-    pairs = stored(_candidates(banded))
+    members = stored(_members(banded))
+    pairs = stored(_candidates(members))
     wanted = pairs.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
     bags = stored(_bags(texts.join(wanted.hint("merge"), "key", "left_semi")).groupBy("key").agg(F.first("bag").alias("bag")))
 
@@ -183,7 +239,9 @@ def near_duplicate_links(docs: DataFrame) -> DataFrame:
         return pd.Series([similarity(_unpack(a), _unpack(b)) >= MIN_SIMILARITY for a, b in zip(one, other)], dtype=bool)
 
     both = pairs.join(bags, "key").withColumnRenamed("bag", "one").join(bags.select(F.col("key").alias("leader"), F.col("bag").alias("other")), "leader")
-    return both.filter(alike("one", "other")).select(F.col("key").alias("a"), F.col("leader").alias("b"))
+    components = stored(connected_components(both.filter(alike("one", "other")).select(F.col("key").alias("a"), F.col("leader").alias("b"))))
+    across = _paired_blocks(members, components, banded, bags).groupBy("band", "left", "right").applyInPandas(_compare, "a binary, b binary")
+    return components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

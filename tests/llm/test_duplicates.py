@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from llm.corpus import documents, groups, words
+from pyspark.sql import functions as F
 
 from plantpulse.llm import embeddings, minhash
 from plantpulse.llm.graph import connected_components
@@ -50,3 +51,15 @@ def test_text_groups(spark):
     kept = sorted(r["doc_id"] for r in minhash.without_near_duplicates(docs).collect())
     assert kept == [0, 12, 13, 15, 16, 18, 19]
     assert minhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_pairs_in_a_crowd_of_similar_texts(spark):
+    common, texts = words(7, 300), []
+    for i in range(300):
+        own = words(100 + i, 40)
+        texts += [" ".join(common + own), " ".join(common + own[:10] + words(5000 + i, 30))]
+    bags = [minhash.shingles(t) for t in texts[:4]]
+    assert minhash.similarity(bags[0], bags[1]) > minhash.MIN_SIMILARITY > minhash.similarity(bags[0], bags[2]) > 0.75
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.join(minhash.near_duplicate_groups(docs), minhash.text_key(docs["text"]) == F.col("key")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == {i: i - i % 2 for i in range(600)}
