@@ -245,15 +245,17 @@ def near_duplicate_links(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``key, group_id`` for every distinct text of ``docs`` (``doc_id, text``): the smallest id among its near duplicates.
+    """``key, component, group_id`` for every distinct text of ``docs`` (``doc_id, text``).
 
+    ``component`` is the group of near duplicates, ``group_id`` the smallest id
+    in it: null where no row has one, and equal for groups that share that id.
     Exact copies share a key. Null texts have none; texts without words are
     alike only to their exact copies.
     """
     texts = docs.filter(F.col("text").isNotNull()).groupBy(text_key(F.col("text")).alias("key")).agg(F.min("doc_id").alias("first_id"))
     components = connected_components(near_duplicate_links(docs))
     placed = stored(texts.join(components, texts["key"] == components["id"], "left").select("key", "first_id", F.coalesce("component", "key").alias("component")))
-    return placed.join(placed.groupBy("component").agg(F.min("first_id").alias("group_id")), "component").select("key", "group_id")
+    return placed.join(placed.groupBy("component").agg(F.min("first_id").alias("group_id")), "component").select("key", "component", "group_id")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,11 +270,10 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates in ``docs``, that with the smallest id; rows with null texts stay.
 
-    Rows that repeat both id and text of the one that stays are dropped too.
-    Where no row of a group has an id, one of them stays.
+    Of several rows with that id one stays, as where no row of a group has an id.
     """
-    groups = near_duplicate_groups(docs).withColumnRenamed("key", "_key")
+    groups = near_duplicate_groups(docs).select(F.col("key").alias("_key"), F.col("component").alias("_component"), F.col("group_id").alias("_group_id"))
     keyed = docs.withColumn("_key", text_key(F.col("text")))
-    first = keyed.join(groups, "_key", "left").filter(F.col("text").isNull() | F.col("doc_id").eqNullSafe(F.col("group_id")))
+    first = keyed.join(groups, "_key", "left").filter(F.col("text").isNull() | F.col("doc_id").eqNullSafe(F.col("_group_id")))
     lone = first.filter(F.col("text").isNull())
-    return first.filter(F.col("text").isNotNull()).dropDuplicates(["group_id", "doc_id"]).unionByName(lone).select([F.col(f"`{c}`") for c in docs.columns])
+    return first.filter(F.col("text").isNotNull()).dropDuplicates(["_component"]).unionByName(lone).select([F.col(f"`{c}`") for c in docs.columns])

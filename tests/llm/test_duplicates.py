@@ -63,3 +63,10 @@ def test_pairs_in_a_crowd_of_similar_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = docs.join(minhash.near_duplicate_groups(docs), minhash.text_key(docs["text"]) == F.col("key")).collect()
     assert {r["doc_id"]: r["group_id"] for r in found} == {i: i - i % 2 for i in range(600)}
+
+
+def test_groups_without_an_id_or_with_the_same_one(spark):
+    one, two, three, four = (" ".join(words(i, 50)) for i in range(20, 24))
+    docs = spark.createDataFrame([(None, one), (None, two), (None, two), (7, three), (7, four), (8, four), (None, None), (None, None)], "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in minhash.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (None, two), (7, three), (7, four), (None, None), (None, None)], key=str)
