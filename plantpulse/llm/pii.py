@@ -1,11 +1,12 @@
 """Removes personal data and the words that give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone
-numbers. What stands beside an entity can still reveal it after it is gone, such
-as a name beside an address. The corpus tells which words do: a word discloses
-an entity by their pointwise mutual information, as a share of the entity's own
-information. At 1 the word never occurs without the entity. Words above a
-threshold are generalised to a placeholder, words above a higher one removed.
+numbers. What stands in a text with an entity can still reveal it after it is gone,
+such as the name of an address's owner. The corpus tells which words do: a word
+discloses an entity by their pointwise mutual information, as a share of the
+entity's own information. At 1 the word never occurs without the entity. Words
+above a threshold are generalised to a placeholder, words
+above a higher one removed, wherever they stand in the text.
 """
 
 from __future__ import annotations
@@ -28,12 +29,11 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9\x20-]{11}", "ph
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: Words are looked for this many characters to either side of an entity.
-REACH = 60
-#: A whole word of letters between white space; closing punctuation may follow it.
-TERM = r"(?<=\s)\p{L}{3,}(?=[.,;:!?)]*\s)"
-#: Different texts in which word and entity must meet before their numbers count.
-MIN_TEXTS = 3
+#: A whole word stands between white space; closing punctuation may follow it.
+BEFORE, AFTER = r"(?<=\s)", r"(?=[.,;:!?)]*\s)"
+TERM = rf"{BEFORE}\p{{L}}{{3,}}{AFTER}"
+#: A word counts if it would meet an entity so often by chance with at most this probability.
+BY_CHANCE = 0.01
 #: Shares of an entity's information from which a word is generalised, and from which it is removed.
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95
 
@@ -48,7 +48,7 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern as an array of ``start, end, value``; ``end`` is exclusive, both count code points."""
     hit = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value"))
     begin = F.struct(F.lit(0).alias("at"), F.filter(F.array(hit), lambda _: F.lit(False)).alias("hits"))
@@ -77,58 +77,64 @@ def entities(text: Column) -> Column:
     return F.coalesce(F.concat(*[_entities_of(kind, text) for kind in PATTERNS]), F.array().cast(SPANS))
 
 
-def _nearby(text: Column, entity: Column) -> Column:
-    """The words within reach of an entity, as an array of ``start, end, value``."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    left = F.greatest(entity["start"] + 1 - REACH, F.lit(0))
-    before = F.substring(padded, left + 1, entity["start"] + 1 - left)
-    after = F.substring(padded, entity["end"] + 2, F.lit(REACH))
+def _sure(texts: Column, share: Column, chance: Column) -> Column:
+    """Whether a word that meets an entity in ``texts`` texts, a share of all it stands in, does so by more than chance (Chernoff's bound).
 
-    def moved(piece: Column, by: Column) -> Column:
-        return F.transform(matches(piece, TERM), lambda m: F.struct(
-            (m["start"] + by).alias("start"), (m["end"] + by).alias("end"), F.lower(m["value"]).alias("value")))
-
-    return F.concat(moved(before, left - 1), moved(after, entity["end"]))
+    The first of the texts says nothing: any word of a text meets its entities once.
+    """
+    n = texts / share - 1
+    p = (texts - 1) / n
+    rest = F.greatest(1 - p, F.lit(1e-12))
+    return (p > chance) & (n * (p * F.log(p / chance) + rest * F.log(rest / (1 - chance))) >= -F.log(F.lit(BY_CHANCE)))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``key, start, end, disclosure`` of every word that gives away an entity beside it.
+    """``key, told``: the words of each text that give away an entity in it, as an array of ``form, disclosure``.
 
-    ``found`` holds ``key, entities, nearby`` per row of ``docs``. Document
-    frequencies count all documents; copies of one text count once towards
-    ``MIN_TEXTS``, so that a copied page alone discloses nothing.
+    ``found`` holds ``key, entities, searched`` per row of ``docs`` with entities,
+    ``searched`` being the text. Document frequencies count all documents; for the
+    confidence in them copies of one text count once, so that a copied page alone
+    discloses nothing.
     """
-    met = found.select("key", F.explode(F.arrays_zip("entities", "nearby")).alias("e")).select(
-        "key", F.concat_ws(":", "e.entities.kind", F.lower("e.entities.value")).alias("entity"), F.explode("e.nearby").alias("w"))
-    entity_use = found.select("key", F.explode(F.array_distinct(F.transform(
-        "entities", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"]))))).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    copies = found.groupBy("key").agg(F.count("*").alias("copies"))
-    pairs = met.select("key", "entity", F.col("w.value").alias("term")).distinct().join(copies, "key").groupBy("entity", "term").agg(
-        F.sum("copies").alias("n_both"), F.count("*").alias("texts")).filter(F.col("texts") >= MIN_TEXTS)
+    texts = found.groupBy("key").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("searched").alias("searched"))
+    names = F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"]))))
+    held = texts.select("key", "copies", F.explode(names).alias("entity"))
+    entity_use = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("texts")).filter("texts > 1").drop("texts")
+    held = stored(held.join(entity_use, "entity"))
+    forms = stored(texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all(_padded("searched"), F.lit(TERM), F.lit(0)))).alias("form")).withColumn("term", F.lower("form")))
+    repeated = forms.select("key", "term").distinct().groupBy("term").agg(F.count("*").alias("texts")).filter("texts > 1").select("term")
+    pairs = forms.join(repeated, "term").select("key", "term").distinct().join(held, "key").groupBy("entity", "term").agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("texts"), F.first("n_entity").alias("n_entity")).filter("texts > 1")
     words = F.array_distinct(F.split(F.translate(F.lower("text"), "\t\n\r.,;:!?()", " " * 11), " "))
     term_use = docs.select(F.explode_outer(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = docs.agg(F.count("*").alias("n"))
     chance = F.col("n_entity") / F.col("n")
-    shared = F.col("n_both") / F.greatest("n_term", "n_both")
-    scored = pairs.join(term_use, "term").join(entity_use, "entity").crossJoin(F.broadcast(total)).filter(chance < 1).select(
-        "entity", "term", (F.log(shared / chance) / -F.log(chance)).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE_AT)
-    return met.withColumn("term", F.col("w.value")).join(scored, ["entity", "term"]).groupBy(
-        "key", F.col("w.start").alias("start"), F.col("w.end").alias("end")).agg(F.max("disclosure").alias("disclosure"))
+    share = F.col("n_both") / F.greatest("n_term", "n_both")
+    scored = pairs.join(term_use, "term").crossJoin(F.broadcast(total)).filter(chance < 1).filter(_sure(F.col("texts"), share, chance)).select(
+        "entity", "term", (F.log(share / chance) / -F.log(chance)).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE_AT)
+    return forms.join(scored, "term").join(held.select("key", "entity"), ["key", "entity"]).groupBy("key", "form").agg(
+        F.max("disclosure").alias("disclosure")).groupBy("key").agg(F.collect_list(F.struct("form", "disclosure")).alias("told"))
+
+
+def _padded(text: str) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
 
 
 def personal_data(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``key, entities, terms`` per row of ``docs`` (``text``), with the columns named in ``keep``.
 
-    ``entities`` are the pattern matches, ``terms`` the words that disclose one
-    of them (``start, end, disclosure``). A null text counts as empty.
+    ``entities`` are the pattern matches, ``terms`` all places of the words that
+    disclose one of them (``start, end, disclosure``). A null text counts as empty.
     """
     entity_list = entities(F.coalesce("text", F.lit("")))
-    slim = docs.select(*keep, text_key(F.col("text")).alias("key"), "text", entity_list.alias("entities"))
-    found = stored(slim.select(*keep, "key", "entities", F.transform("entities", lambda e: _nearby(F.col("text"), e)).alias("nearby")))
-    terms = disclosing_terms(docs, found.filter(F.size("entities") > 0)).groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
+    slim = docs.select(*keep, text_key(F.col("text")).alias("key"), F.col("text").alias("searched"), entity_list.alias("entities"))
+    found = stored(slim.withColumn("searched", F.when(F.size("entities") > 0, F.col("searched"))))
+    told = disclosing_terms(docs, found.filter(F.size("entities") > 0))
+    pattern = F.concat(F.lit(f"{BEFORE}(?:"), F.array_join(F.col("told.form"), "|"), F.lit(f"){AFTER}"))
+    terms = F.transform(matches(_padded("searched"), pattern), lambda m: F.struct(
+        (m["start"] - 1).alias("start"), (m["end"] - 1).alias("end"), F.try_element_at(F.map_from_entries("told"), m["value"]).alias("disclosure")))
     none = F.array().cast("array<struct<start:int,end:int,disclosure:double>>")
-    return found.select(*keep, "key", "entities").join(terms, "key", "left").withColumn("terms", F.coalesce("terms", none))
+    return found.join(told, "key", "left").select(*keep, "key", "entities", F.when(F.col("told").isNull(), none).otherwise(terms).alias("terms"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
