@@ -4,8 +4,9 @@ Patterns find the protected entities: e-mail and IP addresses, card and phone
 numbers. What stands in a text with an entity can still reveal it after it is gone,
 such as the name of an address's owner. The corpus tells which words do: a word
 discloses an entity by their pointwise mutual information, as a share of the
-entity's own information. At 1 the word never occurs without the entity. Words
-above a threshold are generalised to a placeholder, words
+entity's own information. At 1 the word never occurs without the entity. Most
+addresses and numbers occur once, so words are also held against each kind of
+entity as a whole. Words above a threshold are generalised to a placeholder, words
 above a higher one removed, wherever they stand in the text.
 """
 
@@ -97,14 +98,16 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     discloses nothing.
     """
     texts = found.groupBy("key").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("searched").alias("searched"))
-    names = F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"]))))
+    names = F.array_distinct(F.concat(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"]))), F.transform("entities", lambda e: e["kind"])))
     held = texts.select("key", "copies", F.explode(names).alias("entity"))
     entity_use = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("texts")).filter("texts > 1").drop("texts")
-    held = stored(held.join(entity_use, "entity"))
-    forms = stored(texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all(_padded("searched"), F.lit(TERM), F.lit(0)))).alias("form")).withColumn("term", F.lower("form")))
-    repeated = forms.select("key", "term").distinct().groupBy("term").agg(F.count("*").alias("texts")).filter("texts > 1").select("term")
-    pairs = forms.join(repeated, "term").select("key", "term").distinct().join(held, "key").groupBy("entity", "term").agg(
-        F.sum("copies").alias("n_both"), F.count("*").alias("texts"), F.first("n_entity").alias("n_entity")).filter("texts > 1")
+    held = held.join(entity_use, "entity").groupBy("key").agg(F.collect_list(F.struct("entity", "n_entity")).alias("held"))
+    forms = F.array_distinct(F.regexp_extract_all(_padded("searched"), F.lit(TERM), F.lit(0)))
+    texts = stored(texts.select("key", "copies", forms.alias("forms")).join(held, "key"))
+    terms = F.array_distinct(F.transform("forms", lambda form: F.lower(form)))
+    pairs = texts.select("copies", "held", F.explode(terms).alias("term")).select("copies", "term", F.explode("held").alias("e")).groupBy(
+        F.col("e.entity").alias("entity"), "term").agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("texts"), F.first("e.n_entity").alias("n_entity")).filter("texts > 1")
     words = F.array_distinct(F.split(F.translate(F.lower("text"), "\t\n\r.,;:!?()", " " * 11), " "))
     term_use = docs.select(F.explode_outer(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = docs.agg(F.count("*").alias("n"))
@@ -112,7 +115,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     share = F.col("n_both") / F.greatest("n_term", "n_both")
     scored = pairs.join(term_use, "term").crossJoin(F.broadcast(total)).filter(chance < 1).filter(_sure(F.col("texts"), share, chance)).select(
         "entity", "term", (F.log(share / chance) / -F.log(chance)).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE_AT)
-    return forms.join(scored, "term").join(held.select("key", "entity"), ["key", "entity"]).groupBy("key", "form").agg(
+    told = texts.select("key", F.explode("forms").alias("form")).withColumn("term", F.lower("form")).join(scored, "term")
+    return told.join(texts.select("key", F.explode("held.entity").alias("entity")), ["key", "entity"]).groupBy("key", "form").agg(
         F.max("disclosure").alias("disclosure")).groupBy("key").agg(F.collect_list(F.struct("form", "disclosure")).alias("told"))
 
 

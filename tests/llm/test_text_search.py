@@ -71,12 +71,14 @@ def test_words_beside_an_entity_disclose_it(spark):
     assert pii.sanitised(docs).columns == docs.columns
 
 
-def test_words_far_from_an_entity(spark):
+def test_words_far_from_an_entity_and_beside_unique_ones(spark):
     # Names and addresses are made up for the test.
     far = [f"Zorblat {' '.join(words(i, 60))} zorb@mail.example.org {' '.join(words(i + 50, 40))} Zorblat." for i in range(4)]
-    docs = documents(spark, far + [" ".join(words(i, 60)) for i in range(300, 400)])
+    unique = [f"{' '.join(words(i + 200, 40))} Quuxley, q{i}@mail{i}.example.org {' '.join(words(i + 250, 40))}" for i in range(6)]
+    docs = documents(spark, far + unique + [" ".join(words(i, 60)) for i in range(300, 400)])
     clean = {r["doc_id"]: r["text"] for r in pii.sanitised(docs).collect()}
     assert not any("Zorblat" in clean[i] for i in range(4))
+    assert not any("Quuxley" in clean[i] for i in range(4, 10))
 
 
 def plain_repeats(rows: list[tuple[int, str | None]]) -> dict[int, str]:
