@@ -38,17 +38,22 @@ def _code(df: DataFrame, columns: list[str]) -> Column:
     return F.when(~any_null, F.concat_ws("|", *parts))
 
 
-def orphans(child: DataFrame, child_cols: list[str], parent: DataFrame, parent_cols: list[str],
-            relationship: str) -> DataFrame:
-    """Non-null child codes with no exactly equal parent code, and how many child rows carry them."""
-    kids = (
-        child.select(_code(child, child_cols).alias("child_value")).where(F.col("child_value").isNotNull())
-        .groupBy("child_value").agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
-    )
-    parents = parent.select(_code(parent, parent_cols).alias("child_value")).where(
-        F.col("child_value").isNotNull()).distinct()
-    return kids.join(parents, "child_value", "left_anti").select(
-        F.lit(relationship).alias("relationship"), "child_value", "orphan_rows")
+#: A name, the child's columns, the parent table and its columns.
+Relationship = tuple[str, list[str], DataFrame, list[str]]
+
+
+def orphans(child: DataFrame, relationships: list[Relationship]) -> DataFrame:
+    """Non-null child codes with no exactly equal parent code, and how many child rows carry them, for all relationships of a table.
+
+    The child is read once. Its codes are counted per relationship before they are
+    shuffled, and all parents' codes are matched in one join.
+    """
+    codes = [F.struct(F.lit(name).alias("relationship"), _code(child, columns).alias("child_value")) for name, columns, _, _ in relationships]
+    kids = child.select(F.explode(F.array(*codes)).alias("c")).select("c.*").where(F.col("child_value").isNotNull()).groupBy(
+        "relationship", "child_value").agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
+    parents = reduce(DataFrame.unionByName, [
+        parent.select(F.lit(name).alias("relationship"), _code(parent, columns).alias("child_value")) for name, _, parent, columns in relationships])
+    return kids.join(parents.distinct(), ["relationship", "child_value"], "left_anti")
 
 
 def column_scorecard(df: DataFrame, table: str, invalid_rules: dict[str, Column] | None = None) -> DataFrame:

@@ -11,17 +11,19 @@ NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # Payload paths of the three readings (case-sensitive).
 READING_PATHS = {"temperature": "$.temperature", "vibration": "$.vibration", "ai_confidence": "$.camera.confidence"}
 
+END_MARK = "end of payload"
+
 
 def reading(payload: str | Column, path: str) -> Column:
     """The value at ``path`` as a double: numbers and numeric strings; anything else, and text that is not JSON, null.
 
-    The payload is parsed inside brackets, because the parser stops at the end
-    of the first value and would not see text after it.
+    The parser stops at the end of the first value and would not see text after it.
+    So the payload is parsed in a list with an end mark, which must come second.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), p, F.lit(f', "{END_MARK}"]')))
     raw = F.try_variant_get(parsed, path.replace("$", "$[0]", 1), "string")
-    whole = F.try_variant_get(parsed, "$[1]", "string").isNull()
+    whole = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
     return F.when(whole & raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
 
 

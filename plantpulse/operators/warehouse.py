@@ -224,10 +224,3 @@ def fact_downtime(downtime_log: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     return f.select(
         "downtime_id", date_key("event_ts").alias("date_key"), "factory_key", "line_key", "machine_key",
         "downtime_type", "downtime_minutes", "reason_code", "event_ts")
-
-
-def merged_facts(facts: DataFrame, loaded: DataFrame | None, key: str) -> DataFrame:
-    """One row per id: the fact as it is now, which brings corrections, or as loaded where the source has it no more."""
-    if loaded is None:
-        return facts
-    return facts.unionByName(loaded.join(facts.select(key), key, "left_anti").select(facts.columns))

@@ -48,11 +48,6 @@ def defects_by_factory(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.defects_by_factory(curated_defects(spark, data_dir))
 
 
-def reaggregate_line_quality(spark: SparkSession, data_dir: str, since: int = 20240101) -> DataFrame:
-    """Defects per day and line from ``since``, read from the daily aggregate."""
-    return rollups.reaggregate_line_quality(daily_line_quality(spark, data_dir), since)
-
-
 def quality_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect totals at total, factory, line and machine level."""
     return rollups.quality_drill_down(curated_defects(spark, data_dir))

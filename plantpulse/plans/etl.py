@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators import curation, kpis
 from plantpulse.session import prepare, utc_session
-from plantpulse.sinks.storage import job_dir, new_version_name, point_table, publish_table
+from plantpulse.sinks.storage import job_dir, new_version_name, publish_table
+from plantpulse.sinks.table_sets import TableSet
 from plantpulse.sinks.writers import EXACT_TEXT, write_single_csv
 from plantpulse.sources.tables import RAW_DEFECT_COLUMNS, RAW_PRODUCTION_COLUMNS, read_defect_csv, read_production_csv, read_table
 
@@ -65,9 +66,9 @@ def etl_daily_quality_kpis(spark: SparkSession, data_dir: str, output_dir: str |
     """The cleaning ETL end to end.
 
     Checks both inputs' columns before any work, then writes curated defects,
-    curated production and the daily KPIs into one new run folder. The three
-    tables are switched to the new run only after all three are written, so a
-    rerun never leaves outputs of different runs side by side.
+    curated production and the daily KPIs. The three tables move to the new
+    run in one step after all are written, so readers never see outputs of
+    different runs side by side.
     """
     prepare(spark, data_dir)
     raw_defects = read_table(spark, data_dir, "defect_log")
@@ -90,16 +91,11 @@ def csv_etl_run(spark: SparkSession, defects_csv: str, production_csv: str, outp
 
 
 def _store_kpi_run(spark: SparkSession, raw_defects: DataFrame, raw_production: DataFrame, output_dir: str | None) -> DataFrame:
-    run = os.path.join(job_dir(spark, "etl_runs", root=output_dir), new_version_name())
-    defects = curation.curate_defects(raw_defects)
-    production = curation.curate_production(raw_production)
-    defects.write.mode("error").parquet(os.path.join(run, "defects_curated"))
-    production.write.mode("error").parquet(os.path.join(run, "production_curated"))
-    stored_d = spark.read.parquet(os.path.join(run, "defects_curated"))
-    stored_p = spark.read.parquet(os.path.join(run, "production_curated"))
-    kpis.daily_quality_kpis(stored_d, stored_p).write.mode("error").parquet(os.path.join(run, "daily_quality_kpis"))
-    for name in ("defects_curated", "production_curated", "daily_quality_kpis"):
-        point_table(spark, name, os.path.join(run, name))
+    run = TableSet(spark, "etl", job_dir(spark, root=output_dir))
+    defects = run.write("defects_curated", curation.curate_defects(raw_defects))
+    production = run.write("production_curated", curation.curate_production(raw_production))
+    run.write("daily_quality_kpis", kpis.daily_quality_kpis(defects, production))
+    run.switch()
     return spark.table("daily_quality_kpis")
 
 

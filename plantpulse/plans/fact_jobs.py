@@ -54,11 +54,9 @@ def warehouse_kpi_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def defect_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every raw defect row, checked against the stored fact table (loaded first if absent)."""
-    prepare(spark, data_dir)
-    if not spark.catalog.tableExists("fact_defects"):
-        load_fact_defects(spark, data_dir)
-    return fact_reports.defect_flow(read_table(spark, data_dir, "defect_log"), spark.table("fact_defects"))
+    """What became of every raw defect row, checked against the stored fact table, which is brought up to date first."""
+    facts = load_fact_defects(spark, data_dir)
+    return fact_reports.defect_flow(read_table(spark, data_dir, "defect_log"), facts)
 
 
 def load_defect_versions(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_LOAD_TIME, output_dir: str | None = None,

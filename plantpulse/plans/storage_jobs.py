@@ -13,6 +13,7 @@ from plantpulse.operators import history, layout, rollups
 from plantpulse.plans.etl import curated_defects, curated_production
 from plantpulse.session import prepare
 from plantpulse.sinks.storage import job_dir, new_version_name, point_table, publish_table
+from plantpulse.sinks.table_sets import TableSet
 from plantpulse.sources.tables import read_table
 
 CURATED_DEFECT_COLUMNS = [
@@ -83,19 +84,27 @@ def machine_event_lookup(spark: SparkSession, data_dir: str, machine_id: str | N
         "defect_event_id", "event_ts", "machine_id", "defect_code", "defect_count", "date_key")
 
 
-LINE_QUALITY_COLUMNS = ["date_key", "factory_id", "line_id", "total_defects", "total_defect_cost"]
+def _line_quality_tables(spark: SparkSession, output_dir: str | None) -> TableSet:
+    return TableSet(spark, "line_quality", job_dir(spark, root=output_dir))
+
+
+def _latest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "defect_log").agg(F.max("ingested_at").alias("latest"))
 
 
 def store_line_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the daily line aggregate as table ``daily_line_quality``, one catalog partition per month."""
+    """Store the daily line aggregate as table ``daily_line_quality``, one part per month, and the latest arrival it covers."""
     prepare(spark, data_dir)
-    base = job_dir(spark, "line_quality", root=output_dir)
-    rows = rollups.daily_line_quality(curated_defects(spark, data_dir))
-    path = os.path.join(base, new_version_name())
-    by_month = rows.withColumn("month_key", month_key("date_key")).repartition("month_key")
-    by_month.write.mode("error").partitionBy("month_key").parquet(path)
-    point_table(spark, "daily_line_quality", path, partition_by=["month_key"])
-    return spark.table("daily_line_quality").select(*LINE_QUALITY_COLUMNS)
+    tables = _line_quality_tables(spark, output_dir)
+    arrival = tables.write("line_quality_arrival", _latest_arrival(spark, data_dir))
+    covered = curated_defects(spark, data_dir).join(F.broadcast(arrival), F.col("ingested_at") <= F.col("latest"))
+    tables.write("daily_line_quality", _by_month(rollups.daily_line_quality(covered)))
+    tables.switch()
+    return spark.table("daily_line_quality")
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", month_key("date_key")).repartition("part")
 
 
 def daily_line_quality_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,32 +112,42 @@ def daily_line_quality_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_line_quality(spark, data_dir)
 
 
+def reaggregate_line_quality(spark: SparkSession, data_dir: str, since: int = 20240101, output_dir: str | None = None) -> DataFrame:
+    """Defects per day and line from ``since``, read from the stored daily aggregate (stored first if absent)."""
+    prepare(spark, data_dir)
+    if not spark.catalog.tableExists("daily_line_quality"):
+        store_line_quality(spark, data_dir, output_dir)
+    return rollups.reaggregate_line_quality(spark.table("daily_line_quality"), since)
+
+
 def refresh_line_quality(spark: SparkSession, data_dir: str, changed_dates: list[int] | None = None,
                          output_dir: str | None = None) -> DataFrame:
     """Recompute only the changed dates of the stored aggregate from the current defect log.
 
-    Only the months of ``changed_dates`` are rewritten, their other dates as stored; a changed date
-    with no rows left is gone from the table. Without a stored table the
-    whole aggregate is stored first. Without ``changed_dates`` the dates
-    whose stored rows differ from a recomputation are found by comparing
-    both at the date grain.
+    By default these are the dates of all rows that arrived since the last store or
+    refresh; those of its last instant are taken again, as more may have come with
+    it. Pass ``changed_dates`` where rows were changed or removed in place. Only the
+    months of changed dates are written, their other dates as stored, and all switch
+    together; a changed date with no rows left is gone from the table. Without a
+    stored table the whole aggregate is stored first.
     """
     prepare(spark, data_dir)
+    tables = _line_quality_tables(spark, output_dir)
     if not spark.catalog.tableExists("daily_line_quality"):
-        store_line_quality(spark, data_dir, output_dir)
-    current = rollups.daily_line_quality(curated_defects(spark, data_dir))
-    stored = spark.table("daily_line_quality").select(*current.columns)
+        return store_line_quality(spark, data_dir, output_dir)
+    log = curated_defects(spark, data_dir)
     if changed_dates is None:
-        diff = stored.exceptAll(current).unionByName(current.exceptAll(stored))
-        changed_dates = [r[0] for r in diff.select("date_key").distinct().collect()]
+        latest = spark.table("line_quality_arrival").first()["latest"]
+        arrived = log if latest is None else log.where(F.col("ingested_at") >= F.lit(latest))
+        changed_dates = [r[0] for r in arrived.select("date_key").distinct().collect()]
+        tables.write("line_quality_arrival", _latest_arrival(spark, data_dir))
     if changed_dates:
         months = sorted({date // 100 for date in changed_dates})
         changed = F.col("date_key").isin(changed_dates)
-        others = spark.table("daily_line_quality").where(F.col("month_key").isin(months) & ~changed).select(*current.columns)
-        rows = current.where(changed).unionByName(others).withColumn("month_key", month_key("date_key")).repartition("month_key")
-        base = job_dir(spark, "line_quality", root=output_dir)
-        layout.replace_partitions(spark, "daily_line_quality", rows, "month_key", months, base)
-    return spark.table("daily_line_quality").select(*current.columns)
+        others = spark.table("daily_line_quality").where(F.floor(F.col("date_key") / 100).isin(months) & ~changed)
+        tables.write("daily_line_quality", _by_month(rollups.daily_line_quality(log.where(changed)).unionByName(others)), months)
+        tables.switch()
+    return spark.table("daily_line_quality")
 
 
 def production_as_of(spark: SparkSession, data_dir: str, as_of: datetime | str = datetime(2024, 7, 1)) -> DataFrame:

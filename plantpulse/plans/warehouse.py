@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from plantpulse.operators import warehouse as wh
 from plantpulse.plans.etl import curated_defects, curated_production
 from plantpulse.session import prepare
 from plantpulse.sinks.storage import job_dir, publish_table
+from plantpulse.sinks.table_sets import TableSet, fingerprints
 from plantpulse.sources.tables import read_table
 
 # Default load time stamped on facts when the caller gives none.
@@ -57,6 +59,9 @@ DEFECT_DIMENSIONS = ["dim_factory", "dim_line", "dim_machine", "dim_product", "d
 PRODUCTION_DIMENSIONS = ["dim_factory", "dim_line", "dim_product", "dim_operator"]
 DOWNTIME_DIMENSIONS = ["dim_factory", "dim_line", "dim_machine"]
 FACT_IDS = {"fact_defects": "defect_event_id", "fact_production": "production_id", "fact_downtime": "downtime_id"}
+#: Ids in a part of a fact table, and the column that does not tell facts apart.
+FACT_PART_IDS = 1_000_000
+LOAD_TIME = ("ingestion_ts",)
 
 
 def current_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,8 +134,23 @@ def load_dim_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_facts(spark: SparkSession, name: str, facts: DataFrame, output_dir: str | None) -> DataFrame:
-    merged = wh.merged_facts(facts, _existing(spark, name), FACT_IDS[name])
-    return publish_table(spark, merged, name, job_dir(spark, "warehouse", root=output_dir))
+    """Brings the stored facts to those given: parts whose rows differ are written anew, others are left alone.
+
+    A part holds a range of ids. New events come with new ids, so a load writes the
+    last parts and those with corrections. The load time alone makes no difference.
+    """
+    tables = TableSet(spark, "facts", job_dir(spark, "warehouse", root=output_dir))
+    facts = facts.withColumn("part", F.floor(F.col(FACT_IDS[name]) / FACT_PART_IDS))
+    stored = tables.current(name)
+    changed = None
+    if stored:
+        given = fingerprints(facts, LOAD_TIME)
+        changed = [part for part in {*stored, *given} if stored.get(part) != given.get(part)]
+        facts = facts.where(F.col("part").isin(changed))
+    if changed != []:
+        tables.write(name, facts, changed, LOAD_TIME)
+        tables.switch()
+    return spark.table(name)
 
 
 def load_fact_defects(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_LOAD_TIME, output_dir: str | None = None,
@@ -163,7 +183,8 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, now: datetime = DEFAU
     """Load every dimension, then every fact, storing each under its name; report row counts.
 
     Dimensions reuse the keys of the stored version, so a rerun keeps every
-    surrogate key. Facts follow their source: new ids are added and corrected ones replaced. Each table is written to
+    surrogate key. Facts follow their source: new ids are added, corrected ones replaced, and those that no longer
+    pass cleaning removed, by writing only the parts that differ. Each table is written to
     a new folder and switched in the catalog afterwards, so a failed run
     leaves the previous tables readable. Later loads read the stored
     dimensions by name.
@@ -209,16 +230,12 @@ def _relationship_name(child: str, child_cols: list[str], parent: str, parent_co
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Child codes with no parent entry, per declared relationship."""
-    parts = [
-        integrity.orphans(_raw(spark, data_dir, c), cc, _raw(spark, data_dir, p), pc,
-                          _relationship_name(c, cc, p, pc))
-        for c, cc, p, pc in FOREIGN_KEYS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Child codes with no parent entry, per declared relationship. Each child table is read once for all of its own."""
+    by_child: dict[str, list[integrity.Relationship]] = {}
+    for child, child_cols, parent, parent_cols in FOREIGN_KEYS:
+        by_child.setdefault(child, []).append(
+            (_relationship_name(child, child_cols, parent, parent_cols), child_cols, _raw(spark, data_dir, parent), parent_cols))
+    return reduce(DataFrame.unionByName, [integrity.orphans(_raw(spark, data_dir, child), keys) for child, keys in by_child.items()])
 
 
 def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,9 @@ WITH d AS (SELECT arrived_at, MAX(event_ts) AS m FROM inspection_feed GROUP BY A
   w AS (SELECT arrived_at, MAX(m) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                - INTERVAL 10 MINUTES AS watermark FROM d),
   f AS (SELECT i.*, w.watermark FROM inspection_feed i JOIN w USING (arrived_at)),
-  counted AS (SELECT * FROM f WHERE event_ts IS NOT NULL AND (watermark IS NULL OR event_ts >= watermark)),
+  timely AS (SELECT * FROM f WHERE event_ts IS NOT NULL AND (watermark IS NULL OR event_ts >= watermark)),
+  counted AS (SELECT * FROM f WHERE event_ts IS NOT NULL
+              AND (watermark IS NULL OR time_bucket(INTERVAL 5 MINUTES, event_ts) + INTERVAL 5 MINUTES > watermark)),
   final AS (SELECT MAX(event_ts) - INTERVAL 10 MINUTES AS fin FROM inspection_feed)
 """
 
@@ -110,12 +112,12 @@ FROM inspection_feed WHERE event_ts IS NOT NULL GROUP BY ALL
 
 STREAM_LATE_INSPECTIONS_SQL = _WATERMARKED + """
 SELECT source_file, arrived_at, event_ts, factory_id, line_id, machine_id, defect_type, defect_count, watermark
-FROM f WHERE event_ts IS NOT NULL AND event_ts < watermark
+FROM f WHERE time_bucket(INTERVAL 5 MINUTES, event_ts) + INTERVAL 5 MINUTES <= watermark
 """
 
 STREAM_DEDUP_INSPECTIONS_SQL = _WATERMARKED + """
 SELECT event_ts, factory_id, line_id, machine_id, defect_type, defect_count, MIN(arrived_at) AS arrived_at
-FROM counted GROUP BY ALL
+FROM timely GROUP BY ALL
 """
 
 STREAM_SPIKE_ALERTS_SQL = _WATERMARKED + """

@@ -31,17 +31,25 @@ def with_watermark(feed: DataFrame, delay_minutes: int = 10) -> DataFrame:
     return feed.join(marks, "arrived_at")
 
 
-def late_rows(feed: DataFrame, delay_minutes: int = 10) -> DataFrame:
-    """Rows the stream ignores as late, with the watermark they missed."""
-    marked = with_watermark(feed, delay_minutes)
-    return marked.where(F.col("event_ts").isNotNull() & (F.col("event_ts") < F.col("watermark"))).select(
-        "source_file", "arrived_at", *EVENT_FIELDS, "watermark")
+def _window_closed(feed: DataFrame, delay_minutes: int, size: str) -> DataFrame:
+    """Feed rows with a time, and whether their window had closed when they arrived (``_closed``)."""
+    marked = with_watermark(feed, delay_minutes).where(F.col("event_ts").isNotNull())
+    return marked.withColumn("_closed", F.coalesce(F.window("event_ts", size)["end"] <= F.col("watermark"), F.lit(False)))
 
 
-def counted_rows(feed: DataFrame, delay_minutes: int = 10) -> DataFrame:
-    """Rows the stream counts: a time, and not older than the watermark on arrival."""
-    marked = with_watermark(feed, delay_minutes)
-    return marked.where(
+def late_rows(feed: DataFrame, delay_minutes: int = 10, size: str = "5 minutes") -> DataFrame:
+    """Rows the window stream ignores as their window had closed, with the watermark they missed."""
+    return _window_closed(feed, delay_minutes, size).where("_closed").select("source_file", "arrived_at", *EVENT_FIELDS, "watermark")
+
+
+def counted_rows(feed: DataFrame, delay_minutes: int = 10, size: str = "5 minutes") -> DataFrame:
+    """Rows the window stream counts: those that arrived while their window was open, even behind the watermark."""
+    return _window_closed(feed, delay_minutes, size).where("not _closed")
+
+
+def timely_rows(feed: DataFrame, delay_minutes: int = 10) -> DataFrame:
+    """Rows with a time that was not behind the watermark on arrival."""
+    return with_watermark(feed, delay_minutes).where(
         F.col("event_ts").isNotNull() & (F.col("watermark").isNull() | (F.col("event_ts") >= F.col("watermark"))))
 
 
@@ -61,7 +69,7 @@ def _closed(windows: DataFrame, feed: DataFrame, delay_minutes: int) -> DataFram
 def defect_windows(feed: DataFrame, size: str = "5 minutes", delay_minutes: int = 10,
                    groups: tuple[str, ...] = ("factory_id", "line_id", "defect_type")) -> DataFrame:
     """Closed windows the stream appends: counted rows only, windows ending by the final watermark."""
-    return _closed(_windows(counted_rows(feed, delay_minutes), list(groups), size), feed, delay_minutes)
+    return _closed(_windows(counted_rows(feed, delay_minutes, size), list(groups), size), feed, delay_minutes)
 
 
 def backfill_windows(feed: DataFrame, size: str = "5 minutes",
@@ -77,8 +85,8 @@ def spike_alerts(feed: DataFrame, threshold: int = 20, size: str = "5 minutes",
 
 
 def dedup_events(feed: DataFrame, delay_minutes: int = 10) -> DataFrame:
-    """One row per distinct counted event (nulls equal), with the arrival of its first copy."""
-    return counted_rows(feed, delay_minutes).groupBy(*EVENT_FIELDS).agg(F.min("arrived_at").alias("arrived_at"))
+    """One row per distinct event (nulls equal) that was not behind the watermark, with the arrival of its first copy."""
+    return timely_rows(feed, delay_minutes).groupBy(*EVENT_FIELDS).agg(F.min("arrived_at").alias("arrived_at"))
 
 
 def daily_line_totals(feed: DataFrame) -> DataFrame:

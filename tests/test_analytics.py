@@ -13,7 +13,7 @@ CASES = [
     ("daily_line_quality", analytics.daily_line_quality, A.DAILY_LINE_QUALITY_SQL, False),
     ("factory_daily_defects", analytics.factory_daily_defects, A.FACTORY_DAILY_DEFECTS_SQL, False),
     ("defects_by_factory", analytics.defects_by_factory, A.DEFECTS_BY_FACTORY_SQL, False),
-    ("reaggregate_line_quality", analytics.reaggregate_line_quality, A.REAGGREGATE_LINE_QUALITY_SQL, False),
+    ("reaggregate_line_quality", storage_jobs.reaggregate_line_quality, A.REAGGREGATE_LINE_QUALITY_SQL, False),
     ("quality_drill_down", analytics.quality_drill_down, A.QUALITY_DRILL_DOWN_SQL, False),
     ("line_defects_in_range", analytics.line_defects_in_range, A.LINE_DEFECTS_IN_RANGE_SQL, False),
     ("factory_moving_average", analytics.factory_moving_average, A.FACTORY_MOVING_AVERAGE_SQL, False),

@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -249,21 +249,49 @@ def test_live_stream_windows_and_restart(spark):
     assert got == [("Dent", 1), ("Scratch", 5)]
 
 
+def _as_table(spark, files: list[list[tuple]]):
+    rows = [(f"{i:03d}.jsonl", datetime.fromtimestamp(1_700_000_000 + 60 * i, timezone.utc), datetime.fromisoformat(f"2024-01-05 {ts}:00+00:00"),
+             "F001", "L01", "M01", kind, n) for i, events in enumerate(files) for ts, kind, n in events]
+    return spark.createDataFrame(rows, "source_file string, arrived_at timestamp, event_ts timestamp, factory_id string, line_id string, "
+                                       "machine_id string, defect_type string, defect_count int")
+
+
 def test_replay_matches_the_stream_example(spark):
-    rows = []
-    for i, events in enumerate(FEED):
-        for ts, kind, n in events:
-            rows.append((f"f{i}", datetime(2024, 1, 5, 0, i), datetime.fromisoformat(f"2024-01-05 {ts}:00"),
-                         "F001", "L01", "M01", kind, n))
-    feed = spark.createDataFrame(rows, "source_file string, arrived_at timestamp, event_ts timestamp, "
-                                       "factory_id string, line_id string, machine_id string, defect_type string, "
-                                       "defect_count int")
+    feed = _as_table(spark, FEED)
     got = sorted((r.defect_type, r.defect_events) for r in replay.defect_windows(feed).collect())
     assert got == [("Dent", 1), ("Scratch", 5)]
     late = replay.late_rows(feed).collect()
     assert [(r.defect_count, r.watermark) for r in late] == [(100, datetime(2024, 1, 5, 10, 7))]
 
 
+#: The third delivery moves the watermark to 10:07. The window of 10:06 is still open then, that of 10:04 is not.
+LATE_FEED = [[("10:00", "Dent", 1)], [("10:17", "Dent", 2)], [("10:06", "Dent", 40), ("10:04", "Dent", 80), ("10:06", "Dent", 40)], [("10:40", "Dent", 1)]]
+
+
+@pytest.mark.parametrize("job, expected", [
+    ("late_inspections", replay.late_rows), ("defect_windows", replay.defect_windows), ("spike_alerts", replay.spike_alerts),
+    ("dedup_inspections", replay.dedup_events), ("daily_line_totals", replay.daily_line_totals)])
+def test_live_streams_equal_the_replay(spark, tmp_path, job, expected):
+    feed, out, checkpoint = (str(tmp_path / p) for p in ("feed", "out", "checkpoint"))
+    os.makedirs(feed)
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        # Stopped after two deliveries and started again.
+        for files in (LATE_FEED[:2], LATE_FEED):
+            _write_feed(feed, files)
+            start = getattr(inspections, f"stream_{job}")
+            inspections.run_to_end(start(spark, feed, out, checkpoint, trigger={"availableNow": True}), 180)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = expected(_as_table(spark, LATE_FEED))
+    got = spark.table("daily_line_totals") if job == "daily_line_totals" else spark.read.parquet(out)
+    assert_same_rows(spark_rows(got.select(want.columns)), spark_rows(want))
+    if job == "late_inspections":
+        assert [r.defect_count for r in got.collect()] == [80]
+    if job == "spike_alerts":
+        assert [r.defect_events for r in got.collect()] == [80]
+
+
 def test_warehouse_rerun_keeps_keys(spark):
     folder = sf_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="pp-wh-")

@@ -52,12 +52,6 @@ def test_clustered_files_are_sorted(spark, tmp_path):
         last[r[0]] = (r[1], r[2])
 
 
-def test_corrected_facts_replace_loaded_ones(spark):
-    loaded = spark.createDataFrame([(1, 5), (2, 2)], "id int, n int")
-    merged = warehouse.merged_facts(spark.createDataFrame([(2, 777), (3, 1)], "id int, n int"), loaded, "id")
-    assert sorted(map(tuple, merged.collect())) == [(1, 5), (2, 777), (3, 1)]
-
-
 def test_table_is_repointed_in_place(spark, tmp_path):
     for n in (3, 5):
         spark.range(n).write.parquet(f"{tmp_path}/v{n}")
