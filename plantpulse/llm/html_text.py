@@ -44,40 +44,47 @@ LABELLED_BLOCKS = [
 ]
 
 #: Elements whose content is never page text.
-HIDDEN = "script|style|noscript|template|title|select|textarea|button|svg|iframe|object|canvas|head"
+HIDDEN = "script|style|noscript|template|title|select|textarea|button|svg|iframe|object|canvas"
 #: Elements that stand within a line of text and do not end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements around page furniture, and words in class, id or role that mark it.
+#: Elements around page furniture, and words in class, id or role that mark it, unless a word such as "has-" comes before.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 FURNITURE_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|"
+    r"(?:^|[\s_-])(?<!has[_-])(?<!with[_-])(?<!no[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|"
     r"related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Around an article, other marks than these name the whole page's layout. An article among comments is a comment.
+COMMENT_MARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[\s_-])", re.I)
+ARTICLES = ("article", "main")
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|"
     r"<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[!?][^>]*>", re.I | re.S)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _marked(marks: re.Pattern, attributes: str) -> bool:
+    return any(marks.search(" ".join(found)) for found in MARKS.findall(attributes))
+
+
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
         return True
-    return name not in ("body", "html", "article", "main") and any(
-        FURNITURE_MARKS.search(" ".join(found)) for found in MARKS.findall(attributes))
+    return name not in ("body", "html", *ARTICLES) and _marked(FURNITURE_MARKS, attributes)
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """The flat blocks of a page: text, words, link density, and whether furniture or an article surrounds it."""
     blocks, pieces = [], []
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]
-    in_link, linked = False, 0
+    # Name, whether furniture and whether an article surrounds the content, and whether these are comments.
+    open_elements: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    in_link, linked, marked_paragraph = False, 0, False
 
     def close_block() -> None:
         nonlocal linked
         words = html.unescape("".join(pieces)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), int(open_elements[-1][1]), int(open_elements[-1][2])))
+            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), int(open_elements[-1][1] or marked_paragraph), int(open_elements[-1][2])))
         pieces.clear()
         linked = 0
 
@@ -101,14 +108,20 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
         if name in INLINE or name == "br":
             continue
         close_block()
+        # Paragraphs may lack an end tag; the next block ends them.
+        marked_paragraph = name == "p" and not tag["end"] and _marked(FURNITURE_MARKS, tag["attributes"] or "")
         if tag["end"]:
             place = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), None)
             if place:
                 del open_elements[place:]
         elif name not in VOID and name != "p" and not (tag["attributes"] or "").endswith("/"):
-            _, furniture, article = open_elements[-1]
-            furniture = furniture or _is_furniture(name, tag["attributes"] or "", article)
-            open_elements.append((name, furniture, article or name in ("article", "main")))
+            _, furniture, article, comments = open_elements[-1]
+            attributes = tag["attributes"] or ""
+            comments = comments or _marked(COMMENT_MARKS, attributes) and name not in ("body", "html")
+            if name in ARTICLES and not article and not comments:
+                furniture = False
+            furniture = furniture or _is_furniture(name, attributes, article)
+            open_elements.append((name, furniture, article or name in ARTICLES, comments))
     add(page[at:])
     close_block()
     return blocks

@@ -4,7 +4,8 @@ Every source is a queue of shuffled documents that may be served several times.
 A document's virtual finish time is the source's cumulative word count divided
 by the source's weight, so that serving documents in the order of that time
 gives each source words in proportion to its weight for as long as it has any.
-The mix is cut where the words served reach the budget: the size of all sources.
+The mix ends where the words served reach the budget: the size of all sources.
+Documents are served whole.
 """
 
 from __future__ import annotations
@@ -54,8 +55,9 @@ def fair_mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS,
 
     Beside it stand ``size, source_size, target`` and ``servings``: an array with
     ``epoch``, ``virtual_finish`` and ``words`` of each time the document is
-    served. A document in service when the budget is reached is cut there, so
-    ``words`` can be less than ``size`` once per source.
+    served. A document in service when the budget is reached is served if at least
+    half of it belongs to the mix, so each source ends within half a document of
+    its target.
 
     The order within a source is a hash of seed, id and text: reruns agree, and
     equal rows follow one another, each served for itself. A null text has no
@@ -83,14 +85,13 @@ def fair_mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS,
 
 
 def _servings(through: Column, max_epochs: int) -> Column:
-    """When and how far each epoch serves a document whose last word is the source's ``through``-th."""
-    share = F.round("target").cast("long")
+    """When each epoch serves a document whose last word is the source's ``through``-th, while the source's share lasts."""
 
     def serve(epoch: int) -> Column:
         finish = through + epoch * F.col("source_size")
         return F.struct(
             F.lit(epoch).alias("epoch"), (finish / F.col("weight")).alias("virtual_finish"),
-            F.greatest(F.lit(0), F.least(F.col("size"), share - finish + F.col("size"))).alias("words"))
+            F.when(finish - F.col("size") / 2 <= F.col("target"), F.col("size")).otherwise(0).alias("words"))
 
     return F.filter(F.array(*[serve(e) for e in range(max_epochs)]), lambda s: s["words"] > 0)
 
@@ -98,19 +99,12 @@ def _servings(through: Column, max_epochs: int) -> Column:
 def mixed_documents(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """The mixed corpus in training order: the columns of ``docs`` plus ``epoch`` and ``virtual_finish``.
 
-    Range-sorted by virtual finish time. The document that a source's share ends
-    in keeps its first words only, joined by single spaces. Columns of ``docs``
-    named like the added ones give way to them.
+    Range-sorted by virtual finish time. Columns of ``docs`` named like the added
+    ones give way to them.
     """
     docs = docs.drop("epoch", "virtual_finish")
-    served = fair_mix(docs, seed, weights, max_epochs).select("row", "size", F.explode("servings").alias("serving"))
-    words = F.regexp_extract_all("row.text", F.lit(f"({WORD})"))
-    first = F.array_join(F.slice(words, 1, F.col("serving.words").cast("int")), " ")
-    text = F.when(F.col("serving.words") < F.col("size"), first).otherwise(F.col("row.text"))
-    return served.select(
-        *[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns],
-        "serving.epoch", "serving.virtual_finish",
-    ).orderBy("virtual_finish", "doc_id", "epoch")
+    served = fair_mix(docs, seed, weights, max_epochs).select("row", F.explode("servings").alias("serving"))
+    return served.select("row.*", "serving.epoch", "serving.virtual_finish").orderBy("virtual_finish", "doc_id", "epoch")
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pandas as pd
@@ -50,10 +51,11 @@ def record_bytes(row) -> bytes:
     revisit = row.record_type == "revisit"
     block = b"" if revisit else HTTP + row.payload
     header = {
-        "WARC-Type": row.record_type, "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{row.page_id}|{row.url}')}>",
+        "WARC-Type": row.record_type, "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Date": f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
         "WARC-Target-URI": "" if row.url is None else " ".join(str(row.url).split()), "WARC-Payload-Digest": f"sha256:{row.payload_digest}",
-        "Payload-Length": row.payload_bytes, "Page-ID": "" if pd.isna(row.page_id) else int(row.page_id),
-        **({"Refers-To-Page": int(row.refers_to), "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"} if revisit else {}),
+        "Payload-Length": row.payload_bytes, "Page-ID": row.page_id or "",
+        **({"Refers-To-Page": row.refers_to, "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"} if revisit else {}),
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block),
     }
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in header.items()) + "\r\n").encode() + block + b"\r\n\r\n"
@@ -164,7 +166,9 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
             stream.close()
         yield pd.DataFrame({"archive": done}, dtype="string")
 
-    return records.mapInPandas(write, "archive string")
+    # As text, ids beside nulls keep all their digits.
+    texts = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
+    return records.withColumns(texts).mapInPandas(write, "archive string")
 
 
 def _one_task_each(archives: DataFrame) -> DataFrame:
@@ -185,18 +189,18 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of normalised archives: page, type, payload digest and length, and the page that a revisit refers to."""
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive in batch.archive:
                 rows = [(
-                    int(f["Page-ID"]) if f["Page-ID"] else None, int(f["Payload-Length"]), f["WARC-Payload-Digest"].removeprefix("sha256:"),
-                    f["WARC-Type"], int(f["Refers-To-Page"]) if "Refers-To-Page" in f else None) for f, _ in read_indexed(archive)]
-                frame = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                    f["Page-ID"] or None, int(f["Payload-Length"]), f["WARC-Payload-Digest"].removeprefix("sha256:"),
+                    f["WARC-Type"], f.get("Refers-To-Page")) for f, _ in read_indexed(archive)]
+                yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return _one_task_each(archives).mapInPandas(load, schema)
+    numbers = {c: F.col(c).cast("long") for c in ("page_id", "refers_to")}
+    return _one_task_each(archives).mapInPandas(load, schema).withColumns(numbers)
 
 
 def page_archive_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 
 import corpus_pipeline
 from conftest import sf_dir
+import pytest
 from llm.corpus import documents, words
 from pyspark.sql import functions as F
 
@@ -42,30 +44,69 @@ def test_page_text(spark):
     assert text[1] == "A & B\nOne bold word.\nTwo." and text[2] == text[3] == text[5] == ""
 
 
+PARAGRAPH = "A sentence of the article that goes on for a while, as sentences in articles do, with no link in it."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<head><title>no</title><body><article><h1>Head</h1><p>{PARAGRAPH}</article>", f"Head\n{PARAGRAPH}"),
+    (f'<div class="content has-sidebar"><article><p>{PARAGRAPH}</p></article></div>', PARAGRAPH),
+    (f'<div class="sidebar left"><article><p>{PARAGRAPH}</p></article></div>', PARAGRAPH),
+    (f'<article><p>{PARAGRAPH}<p class="ad">Buy one and get another one for free today<p>{PARAGRAPH}</article>', f"{PARAGRAPH}\n{PARAGRAPH}"),
+    (f'<article><p>{PARAGRAPH}</article><div id="comments"><article><p>{PARAGRAPH}</article></div>', PARAGRAPH),
+])
+def test_articles_in_unusual_markup(spark, page, text):
+    assert html_text.article_text(page, html_text.fit_block_tree(spark)) == text
+
+
 def test_warc_round_trip(spark, tmp_path):
     long = "é" * 60
-    rows = [(3, "u", long), (1, None, long), (2, "a\r\nb", long), (None, "n", long), (5, "s", "short"), (6, "s", "short"), (7, "e", None), (8, "c", "x\r\n\r\nWARC/1.1\r\n" * 200)]
+    rows = [(3, "u", long), (1, None, long), (2, "a\r\nb", long), (None, "n", long), (5, "s", "short"), (6, "s", "short"), (7, "e", None), (2 ** 60 + 1, "c", "x\r\n\r\nWARC/1.1\r\n" * 200)]
     records = warc.page_records(spark.createDataFrame(rows, "page_id long, url string, html string"))
     streams = warc.write_archives(records.coalesce(2), f"{tmp_path}/streams")
     archives = warc.normalise_archives(spark.createDataFrame(streams.toPandas()), f"{tmp_path}/archives").toPandas()
     assert archives["records"].sum() == len(rows)
     read = {r["page_id"]: r for r in warc.read_archives(spark.createDataFrame(archives[["archive"]])).collect()}
     assert {i: (r["record_type"], r["refers_to"]) for i, r in read.items()} == {
-        1: ("response", None), 2: ("revisit", 1), 3: ("revisit", 1), None: ("revisit", 1), **{i: ("response", None) for i in (5, 6, 7, 8)}}
+        1: ("response", None), 2: ("revisit", 1), 3: ("revisit", 1), None: ("revisit", 1), **{i: ("response", None) for i in (5, 6, 7, 2 ** 60 + 1)}}
     for page, _, html in rows:
         payload = (html or "").encode()
         assert (read[page]["payload_bytes"], read[page]["payload_digest"]) == (len(payload), hashlib.sha256(payload).hexdigest())
 
 
+def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Shares the total by weight; sources that would exceed three times their size stop there and the others share the rest."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    full: dict[str | None, float] = {}
+    while True:
+        rest = sum(sizes.values()) - sum(full.values())
+        open_weight = sum(weight[s] for s in names if s not in full)
+        share = {s: rest * weight[s] / open_weight for s in names if s not in full}
+        over = {s: 3.0 * sizes[s] for s in share if share[s] > 3 * sizes[s]}
+        if not over:
+            return full | share
+        full |= over
+
+
 def test_mix_meets_its_targets(spark):
-    docs = documents(spark, [" ".join(words(i, 5 + i % 60)) for i in range(400)] + [None, ""])
+    docs = documents(spark, [" ".join(words(i, 5 + i % 60 if i % 4 else 2)) for i in range(400)] + [None, ""])
     mix = mixing.fair_mix(docs).select("row.source", "size", "source_size", "target", F.aggregate(
-        "servings", F.lit(0).cast("long"), lambda total, s: total + s["words"]).alias("taken")).toPandas()
-    sums = mix.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), size=("source_size", "first"))
-    assert (sums.taken - sums.target).abs().max() <= 1 and (mix.taken <= 3 * mix["size"]).all()
-    free = sums[sums.target < 3 * sums["size"] - 1].target
-    assert len(free) and abs(sums.target.sum() - sums["size"].sum()) < 1e-6 * sums["size"].sum()
-    assert mixing.mixed_documents(docs).columns == [*docs.columns, "epoch", "virtual_finish"]
+        "servings", F.lit(0).cast("long"), lambda total, s: total + s["words"]).alias("taken")).collect()
+    sizes, taken, targets = collections.Counter(), collections.Counter(), {}
+    for r in mix:
+        sizes[r["source"]] += r["size"]
+        taken[r["source"]] += r["taken"]
+        targets[r["source"]] = r["target"]
+        assert r["taken"] in [r["size"] * times for times in range(4)]
+    assert targets == pytest.approx(plain_targets(sizes)) and any(targets[s] == 3 * sizes[s] for s in sizes)
+    assert all(abs(taken[s] - targets[s]) <= 65 for s in sizes)
+
+
+def test_mixed_texts_are_whole(spark):
+    docs = documents(spark, [f"{i}\n  two   spaces " + " ".join(words(i, i % 9)) for i in range(50)])
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "epoch", "virtual_finish"]
+    assert mixed.select("doc_id", "text").exceptAll(docs.select("doc_id", "text").union(docs.select("doc_id", "text")).union(docs.select("doc_id", "text"))).isEmpty()
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
