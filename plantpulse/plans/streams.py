@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantpulse.operators import faults
 from plantpulse.session import prepare
 from plantpulse.sources.tables import read_table
 from plantpulse.streaming import replay
@@ -48,3 +49,8 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str, threshold: int = 20)
 def stream_daily_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily defect totals per line after the whole feed."""
     return replay.daily_line_totals(_feed(spark, data_dir))
+
+
+def machine_fault_episodes(spark: SparkSession, data_dir: str, gap: str = "5 minutes", threshold: int = 20) -> DataFrame:
+    """Bursts of defects on one machine, each as one incident."""
+    return faults.fault_episodes(_feed(spark, data_dir), gap, threshold)
