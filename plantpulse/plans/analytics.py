@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.functions.parsing import MISSING_TOKENS
-from plantpulse.operators import approx, pareto, periodic, repair, restatements, rollups, sensors, stops, trends
+from plantpulse.operators import approx, pareto, periodic, recurring_queries, repair, restatements, rollups, sensors, stops, trends
 from plantpulse.operators.curation import curate_defects as curate_defect_rows, dedup_defect_events
 from plantpulse.operators import kpis as kpi_ops
 from plantpulse.operators.reports import Selection
@@ -195,6 +195,11 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard_filter_options(_raw(spark, data_dir, "defect_log"))
 
 
+def recurring_query_costs(spark: SparkSession, data_dir: str, database: str = "MFG_QUALITY_DW") -> DataFrame:
+    """Queries that recur with other values, by total cost: candidates for a stored aggregate."""
+    return recurring_queries.recurring_query_costs(_raw(spark, data_dir, "query_log"), database)
+
+
 def top_expensive_queries(spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 1, 1),
                           database: str = "MFG_QUALITY_DW", days: int = 7, k: int = 20) -> DataFrame:
     """The slowest warehouse queries of the last days in one database."""
