@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,18 +83,26 @@ def load_dimensions(spark: SparkSession, data_dir: str, names: list[str], output
     loaded: dict[str, DataFrame] = {}
 
     def load(name: str) -> DataFrame:
-        if name not in loaded:
-            source, parent, build = DIMENSIONS[name]
-            parents = [load(parent)] if parent else []
-            rows = build(_raw(spark, data_dir, source), *parents, existing=_existing(spark, name))
-            loaded[name] = publish_table(spark, rows, name, base)
-        return loaded[name]
-
-    for name in names:
-        load(name)
+        source, parent, build = DIMENSIONS[name]
+        parents = [loaded[parent]] if parent else []
+        return publish_table(spark, build(_raw(spark, data_dir, source), *parents, existing=_existing(spark, name)), name, base)
+
+    missing = set(names)
+    while wider := {DIMENSIONS[name][1] for name in missing} - missing - {None}:
+        missing |= wider
+    while missing:
+        ready = sorted(name for name in missing if DIMENSIONS[name][1] not in missing)
+        loaded |= zip(ready, _at_once([partial(load, name) for name in ready]))
+        missing -= set(ready)
     return loaded
 
 
+def _at_once(jobs: list[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Runs loads that don't depend on one another together. Small tables cost waiting more than work."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(job) for job in jobs]]
+
+
 def load_dim_factory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store effective-dated factory versions with surrogate keys."""
     return load_dimensions(spark, data_dir, ["dim_factory"])["dim_factory"]
@@ -139,7 +149,7 @@ def _store_facts(spark: SparkSession, name: str, facts: DataFrame, output_dir: s
     A part holds a range of ids. New events come with new ids, so a load writes the
     last parts and those with corrections. The load time alone makes no difference.
     """
-    tables = TableSet(spark, "facts", job_dir(spark, "warehouse", root=output_dir))
+    tables = TableSet(spark, name, job_dir(spark, "warehouse", root=output_dir))
     facts = facts.withColumn("part", F.floor(F.col(FACT_IDS[name]) / FACT_PART_IDS))
     stored = tables.current(name)
     changed = None
@@ -192,9 +202,9 @@ def warehouse_load_run(spark: SparkSession, data_dir: str, now: datetime = DEFAU
     prepare(spark, data_dir)
     publish_table(spark, build_date_dimension(spark, data_dir, start, end), "dim_date", job_dir(spark, "warehouse", root=output_dir))
     dims = load_dimensions(spark, data_dir, list(DIMENSIONS), output_dir)
-    load_fact_defects(spark, data_dir, now, output_dir, dims)
-    load_fact_production(spark, data_dir, now, output_dir, dims)
-    load_fact_downtime(spark, data_dir, output_dir, dims)
+    _at_once([
+        partial(load_fact_defects, spark, data_dir, now, output_dir, dims), partial(load_fact_production, spark, data_dir, now, output_dir, dims),
+        partial(load_fact_downtime, spark, data_dir, output_dir, dims)])
     counts = [(name, spark.table(name).count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

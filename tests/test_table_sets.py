@@ -86,7 +86,7 @@ def test_a_correction_rewrites_its_part_of_the_facts_only(spark, tmp_path, monke
     event = facts.agg(F.min("defect_event_id")).first()[0]
 
     def versions() -> dict[int, str]:
-        return {r.part: r.version for r in spark.table("facts_current").collect()}
+        return {r.part: r.version for r in spark.table("fact_defects_current").collect()}
 
     first = versions()
     warehouse.load_fact_defects(spark, folder, output_dir=out)
