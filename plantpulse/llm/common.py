@@ -38,3 +38,11 @@ def text_key(text: Column) -> Column:
     """128-bit key of a text. Results that depend on the text alone are joined by it, so that null or
     repeated ids do no harm and exact copies share their work."""
     return F.unhex(F.md5(text.cast("binary")))
+
+
+def nested(docs: DataFrame) -> DataFrame:
+    """``row, key``: each row of ``docs`` whole in one column, with the key of its text.
+
+    Columns joined beside ``row`` can't clash with those inside; ``row.*`` restores them.
+    """
+    return docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key"))

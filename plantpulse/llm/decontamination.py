@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import read, stored, text_key
+from plantpulse.llm.common import nested, read, stored, text_key
 
 #: A word is a run of ASCII letters and digits and anything beyond ASCII. All other characters separate; A-Z count as a-z.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -121,8 +121,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 def without_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` whose text holds no exact benchmark passage; rows without text stay."""
-    leaks = contamination(docs, items, window).filter("n_hit > 0").select(F.col("key").alias("_leak"))
-    return docs.join(leaks, text_key(docs["text"]) == F.col("_leak"), "left_anti")
+    leaks = contamination(docs, items, window).filter("n_hit > 0").select("key")
+    return nested(docs).join(leaks, "key", "left_anti").select("row.*")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

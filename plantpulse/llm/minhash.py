@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import read, stored, text_key
+from plantpulse.llm.common import nested, read, stored, text_key
 from plantpulse.llm.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -272,8 +272,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of several rows with that id one stays, as where no row of a group has an id.
     """
-    groups = near_duplicate_groups(docs).select(F.col("key").alias("_key"), F.col("component").alias("_component"), F.col("group_id").alias("_group_id"))
-    keyed = docs.withColumn("_key", text_key(F.col("text")))
-    first = keyed.join(groups, "_key", "left").filter(F.col("text").isNull() | F.col("doc_id").eqNullSafe(F.col("_group_id")))
-    lone = first.filter(F.col("text").isNull())
-    return first.filter(F.col("text").isNotNull()).dropDuplicates(["_component"]).unionByName(lone).select([F.col(f"`{c}`") for c in docs.columns])
+    rows = nested(docs).join(near_duplicate_groups(docs), "key", "left")
+    lone = rows.filter(F.col("row.text").isNull())
+    first = rows.filter(F.col("row.text").isNotNull() & F.col("row.doc_id").eqNullSafe(F.col("group_id")))
+    return first.dropDuplicates(["component"]).unionByName(lone).select("row.*")

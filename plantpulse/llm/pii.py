@@ -12,10 +12,12 @@ above a higher one removed, wherever they stand in the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import read, stored, text_key
+from plantpulse.llm.common import nested, read, stored, text_key
 
 #: Kinds of entity in order. The runs are possessive and begin where a run begins, so that long texts are read once.
 EMAIL_CHARS = "[A-Za-z0-9._%+-]"
@@ -32,11 +34,13 @@ OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 #: A whole word stands between white space; closing punctuation may follow it.
 BEFORE, AFTER = r"(?<=\s)", r"(?=[.,;:!?)]*\s)"
-TERM = rf"{BEFORE}\p{{L}}{{3,}}{AFTER}"
+TERM = rf"{BEFORE}\p{{L}}+{AFTER}"
 #: A word counts if it would meet an entity so often by chance with at most this probability.
 BY_CHANCE = 0.01
 #: Shares of an entity's information from which a word is generalised, and from which it is removed.
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95
+#: Elements of a long array that are worked on at a time.
+BLOCK = 256
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -49,21 +53,45 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def matches(text: Column, pattern: str | Column) -> Column:
-    """All matches of a pattern as an array of ``start, end, value``; ``end`` is exclusive, both count code points."""
-    hit = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value"))
-    begin = F.struct(F.lit(0).alias("at"), F.filter(F.array(hit), lambda _: F.lit(False)).alias("hits"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array in runs of ``BLOCK`` elements; one empty run if it has none."""
+    return _once(items, lambda all_items: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(BLOCK)), lambda at: F.slice(all_items, at, F.lit(BLOCK))))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of integers, from 0, under ``combine`` (such as a sum or a maximum).
+
+    Totals are collected per block, as appending to an array copies it.
+    """
+    none = F.array().cast("array<int>")
+
+    def totals(block: Column, before: Column) -> Column:
+        return F.aggregate(block, none, lambda done, n: F.concat(done, F.array(combine(F.coalesce(F.try_element_at(done, F.lit(-1)), before), n))))
+
+    begin = F.struct(F.lit(0).alias("last"), F.array().cast("array<array<int>>").alias("done"))
+    return F.aggregate(_blocks(numbers), begin, lambda state, block: F.struct(
+        F.aggregate(block, state["last"], combine).alias("last"),
+        F.concat(state["done"], F.array(totals(block, state["last"]))).alias("done")), lambda state: F.flatten(state["done"]))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["hits"], F.array(found)).alias("hits"))
 
+def matches(text: Column, pattern: str | Column) -> Column:
+    """All matches of a pattern as an array of ``start, end, value``; ``end`` is exclusive, both count code points."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    pieces = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value"))
-    return F.aggregate(pieces, begin, step, lambda state: state["hits"])
+
+    def placed(pieces: Column) -> Column:
+        ends = running(F.transform(pieces, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda a, b: a + b)
+        return F.zip_with(pieces, ends, lambda p, end: F.struct(
+            (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value")))
+
+    found = _once(values, lambda v: F.arrays_zip(F.slice(gaps, F.lit(1), F.size(v)).alias("gap"), v.alias("value")))
+    return _once(found, placed)
 
 
 def _entities_of(kind: str, text: Column) -> Column:
@@ -141,31 +169,45 @@ def personal_data(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return found.join(told, "key", "left").select(*keep, "key", "entities", F.when(F.col("told").isNull(), none).otherwise(terms).alias("terms"))
 
 
+def replaced(text: Column, spans: Column) -> Column:
+    """A text with each of its ``spans`` (``start, end, label``, sorted) replaced by its label.
+
+    Of overlapping spans the first one is named and all are removed.
+    """
+    def cut(span: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), span["start"].alias("start"), span["label"].alias("label"))
+
+    def joined(cuts: Column) -> Column:
+        # The part of the text around a block is taken out first: finding a position means reading up to it.
+        first = F.get(cuts, F.lit(0))["at"]
+        part = F.substring(text, first + 1, F.element_at(cuts, -1)["start"] - first)
+        return _once(part, lambda p: F.array_join(F.transform(
+            cuts, lambda c: F.concat(F.substring(p, c["at"] - first + 1, c["start"] - c["at"]), c["label"])), ""))
+
+    def rebuilt(ends: Column) -> Column:
+        cuts = F.filter(F.zip_with(spans, F.slice(ends, F.lit(1), F.size(spans)), cut), lambda c: c["start"] >= c["at"])
+        return F.concat(F.array_join(F.transform(_blocks(cuts), joined), ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    ends = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    return F.when(F.size(spans) > 0, _once(F.concat(F.array(F.lit(0)), ends), rebuilt)).otherwise(text)
+
+
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with every entity and disclosing word replaced in ``text``; an ``n_chars`` column follows the new text.
 
-    Entities become their kind in brackets. Of overlapping spans the first one
-    is named and all are removed. Null texts stay null.
+    Entities become their kind in brackets. Null texts stay null.
     """
     spans = personal_data(docs).filter(F.size("entities") > 0).dropDuplicates(["key"]).select("key", F.array_sort(F.concat(
         F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"), F.concat(F.lit("["), F.upper(e["kind"]), F.lit("]")).alias("label"))),
         F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.when(t["disclosure"] >= REMOVE_AT, "").otherwise("[TERM]").alias("label"))),
-    )).alias("_spans")).withColumnRenamed("key", "_key")
-
-    def replace(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        piece = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], piece, span["label"])).otherwise(state["out"]).alias("out"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", begin, replace, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
-    joined = docs.join(spans, text_key(docs["text"]) == F.col("_key"), "left").withColumn("text", text)
+    )).alias("spans"))
+    rows = nested(docs).join(spans, "key", "left")
+    row = F.col("row").withField("text", replaced(F.col("row.text"), F.col("spans")))
+    clean = rows.select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(row).alias("row"), F.col("spans").isNotNull().alias("changed"))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(docs.columns)
+        length = F.when(F.col("changed"), F.length("row.text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("row", F.col("row").withField("n_chars", length))
+    return clean.select("row.*")
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

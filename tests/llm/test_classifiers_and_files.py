@@ -12,6 +12,7 @@ from llm.corpus import documents, words
 from pyspark.sql import functions as F
 
 from plantpulse.llm import html_text, mixing, quality, toxicity, warc
+from plantpulse.llm.labels import held_out
 
 
 def held_out_accuracy(spark, report, label: str) -> float:
@@ -26,6 +27,18 @@ def test_quality_and_toxicity_on_held_out_labels(spark):
     assert held_out_accuracy(spark, toxicity.toxicity_report, "toxic") > 0.96
 
 
+def test_quality_rests_on_the_size_difference(spark):
+    folder = sf_dir("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.fit_quality(docs, labels)
+    known = docs.filter("text is not null").join(labels.filter("quality is not null"), "doc_id").filter(
+        held_out(quality.FOLDS, quality.HELD_OUT)).select("text", "quality").toPandas()
+    features, bad = model.features(known.text), known.quality == 0
+    assert ((features @ model.weights < 0) & bad).sum() > 0.9 * bad.sum()
+    features[:, [1, 3]] = features[:, [1, 3]].mean(axis=0)
+    assert ((features @ model.weights < 0) & bad).sum() < 0.5 * bad.sum()
+
+
 def test_classifiers_without_labels(spark):
     docs, none = documents(spark, ["a b", "c", None, ""]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.good_documents(docs, none).count() == docs.count()
