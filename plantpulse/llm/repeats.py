@@ -40,7 +40,9 @@ def word_hashes(text: str) -> tuple[list[bytes], np.ndarray]:
 
 
 def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every run of ``width`` words; doubles the width it covers until it is there."""
+    """A hash of every run of ``width`` words, none for fewer words; doubles the width it covers until it is there."""
+    if len(hashes) < width:
+        return np.empty(0, dtype=np.int64)
     total, have, factor = hashes, 1, int(FACTOR)
     for bit in bin(width)[3:]:
         total = total[:-have] * np.uint64(pow(factor, have, 1 << 64)) + total[have:]
@@ -84,6 +86,8 @@ def _windows(marked: DataFrame) -> DataFrame:
             parts = []
             for doc, text, hits in zip(batch.doc_id, batch.text, batch.hits):
                 hashes = word_hashes(text)[1]
+                if len(hashes) < WINDOW:
+                    continue
                 hit = np.isin(block_keys(hashes), hits)
                 holds = np.lib.stride_tricks.sliding_window_view(hit, WINDOW - BLOCK + 1).any(axis=1)
                 found = np.unique(rolling(hashes, WINDOW)[holds])

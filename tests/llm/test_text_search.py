@@ -103,3 +103,10 @@ def test_repeated_passages(spark):
     for i, kept in plain_repeats(list(enumerate(texts))).items():
         assert cut.get(i, " ".join((texts[i] or "").split())) == kept
     assert repeats.without_repeats(spark.createDataFrame([], DOC_SCHEMA)).count() == 0
+
+
+def test_a_short_text_with_the_id_of_a_repeating_one(spark):
+    passage = " ".join(words(1, 60))
+    docs = spark.createDataFrame([(1, passage), (2, f"then {passage} end"), (2, "a few words"), (2, "")], "doc_id long, text string")
+    cut = {(r["doc_id"], r["kept"]): r["n_removed"] for r in repeats.without_repeats(docs).collect() if r["n_removed"]}
+    assert cut == {(2, "then end"): 60}
