@@ -43,7 +43,8 @@ SLOT_BITS = 23
 CHUNK_CHARS, KNOWN_WORDS = 2_000_000, 400_000
 
 #: A word with the white space before it. No token of either kind reaches over a space that follows a word.
-SEGMENT = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
+#: A single space at the end of the text stays with its word, as SentencePiece gives no token for an empty one.
+SEGMENT = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?: \Z)?|\s+")
 
 
 def byte_level_bytes(tokenizer: Tokenizer) -> list[bytes]:
