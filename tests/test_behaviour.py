@@ -292,6 +292,18 @@ def test_live_streams_equal_the_replay(spark, tmp_path, job, expected):
         assert [r.defect_events for r in got.collect()] == [80]
 
 
+@pytest.mark.parametrize("job", ["daily_line_totals"])
+def test_live_streams_keep_few_state_partitions(spark, tmp_path, job):
+    feed, out, checkpoint = (str(tmp_path / p) for p in ("feed", "out", "checkpoint"))
+    os.makedirs(feed)
+    _write_feed(feed, LATE_FEED[:1])
+    start = getattr(inspections, f"stream_{job}")
+    table = {"table": "few_state_partitions"} if job == "daily_line_totals" else {}
+    inspections.run_to_end(start(spark, feed, out, checkpoint, trigger={"availableNow": True}, **table), 180)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len([p for p in os.listdir(f"{checkpoint}/state/0") if p.isdigit()]) == inspections.STATE_PARTITIONS
+
+
 def test_warehouse_rerun_keeps_keys(spark):
     folder = sf_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="pp-wh-")
