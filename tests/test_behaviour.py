@@ -292,7 +292,7 @@ def test_live_streams_equal_the_replay(spark, tmp_path, job, expected):
         assert [r.defect_events for r in got.collect()] == [80]
 
 
-@pytest.mark.parametrize("job", ["daily_line_totals", "dedup_inspections", "defect_windows", "late_inspections"])
+@pytest.mark.parametrize("job", ["daily_line_totals", "dedup_inspections", "defect_windows", "late_inspections", "spike_alerts"])
 def test_live_streams_keep_few_state_partitions(spark, tmp_path, job):
     feed, out, checkpoint = (str(tmp_path / p) for p in ("feed", "out", "checkpoint"))
     os.makedirs(feed)
