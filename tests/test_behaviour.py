@@ -304,6 +304,15 @@ def test_live_streams_keep_few_state_partitions(spark, tmp_path, job):
     assert len([p for p in os.listdir(f"{checkpoint}/state/0") if p.isdigit()]) == inspections.STATE_PARTITIONS
 
 
+def test_live_deduplication_keeps_events_at_the_watermark(spark, tmp_path):
+    feed, out, checkpoint = (str(tmp_path / p) for p in ("feed", "out", "checkpoint"))
+    os.makedirs(feed)
+    files = [[("10:17", "Dent", 1)], [("10:07", "Dent", 2), ("10:06", "Dent", 4), ("10:07", "Dent", 2)]]
+    _write_feed(feed, files)
+    inspections.run_to_end(inspections.stream_dedup_inspections(spark, feed, out, checkpoint, trigger={"availableNow": True}), 180)
+    assert sorted(r.defect_count for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
 def test_warehouse_rerun_keeps_keys(spark):
     folder = sf_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="pp-wh-")
