@@ -304,6 +304,17 @@ def test_live_streams_keep_few_state_partitions(spark, tmp_path, job):
     assert len([p for p in os.listdir(f"{checkpoint}/state/0") if p.isdigit()]) == inspections.STATE_PARTITIONS
 
 
+@pytest.mark.parametrize("job", ["defect_windows", "late_inspections", "spike_alerts"])
+@pytest.mark.parametrize("files", [1, 3])
+def test_live_streams_use_one_task_per_delivery(spark, tmp_path, job, files):
+    feed, out, checkpoint = (str(tmp_path / p) for p in ("feed", "out", "checkpoint"))
+    os.makedirs(feed)
+    _write_feed(feed, LATE_FEED[:3])
+    query = getattr(inspections, f"stream_{job}")(spark, feed, out, checkpoint, max_files_per_trigger=files, trigger={"availableNow": True})
+    inspections.run_to_end(query, 180)
+    assert {p.stateOperators[0].numShufflePartitions for p in query.recentProgress if p.stateOperators} == {files}
+
+
 def test_live_deduplication_keeps_events_at_the_watermark(spark, tmp_path):
     feed, out, checkpoint = (str(tmp_path / p) for p in ("feed", "out", "checkpoint"))
     os.makedirs(feed)
