@@ -227,7 +227,9 @@ def _encoded(docs: DataFrame, first: str, second: bytes, digest: bool) -> DataFr
         if held:
             yield _runs(records, run, aligner.part_codes)
 
-    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(align, ROWS)
+    # Neither tokenizer keeps bytes that are not UTF-8, and such a text can't become a Python string: it counts as null.
+    text = F.try_validate_utf8("text").alias("text")
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), text).mapInPandas(align, ROWS)
 
 
 def _runs(records: list[np.ndarray], run: int, part_codes: int) -> pd.DataFrame:
@@ -307,8 +309,8 @@ def aligned_tokens(docs: DataFrame, first: str, second: bytes, digest: bool = Fa
     frequent in the corpus as any pair of its second token; ``count_sum`` adds up the
     pairs' counts over all links. ``groups`` lists the ids as ``a1,a2|b1;a3|b2,b3``, or
     their SHA-256 with ``digest``, as the lists are much longer than the texts. Texts
-    that are null or empty, or that a tokenizer does not keep byte for byte, have no
-    tokens: zeros and an empty string.
+    that are null, empty or not valid UTF-8, or that a tokenizer does not keep byte for
+    byte, have no tokens: zeros and an empty string.
     """
     first_tokens = Tokenizer.from_str(first).get_vocab_size() + 1
     encoded = stored(_encoded(docs, first, second, digest))
